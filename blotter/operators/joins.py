@@ -1,0 +1,24 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side is broadcast only when its row count is checked to be at most this.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a large table to a small lookup table.
+
+    The lookup side is broadcast only after counting it under ``max_rows``;
+    beyond that the join is left to Spark, where adaptive execution re-plans
+    it from runtime sizes and splits skewed keys.
+    """
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return facts.join(lookup, on, how)
