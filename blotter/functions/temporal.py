@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parsing import col_of
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-_EPOCH_DATE = F.lit("1970-01-01").cast("date")
 MS_PER_DAY = 86_400_000
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
 def ms_to_timestamp(c: str | Column) -> Column:
     """Epoch ms to a wall-clock timestamp, dropping the sub-second part (floor)."""
     ms = col_of(c)
-    return F.timestamp_add("SECOND", F.floor(ms / 1000).cast("bigint"), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", F.floor(ms / 1000).cast("bigint"), _epoch_ntz())
 
 
 def ms_to_date(c: str | Column) -> Column:
     """Epoch ms to the calendar date it falls on."""
     ms = col_of(c)
-    return F.date_add(_EPOCH_DATE, F.floor(ms / MS_PER_DAY).cast("int"))
+    return F.date_add(_epoch_date(), F.floor(ms / MS_PER_DAY).cast("int"))
 
 
 def ms_to_hhmm(c: str | Column) -> Column:
@@ -40,13 +46,13 @@ def ms_to_hhmm(c: str | Column) -> Column:
 def timestamp_to_ms(c: str | Column) -> Column:
     """Wall-clock timestamp_ntz to epoch ms (read as UTC)."""
     ts = col_of(c)
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts).cast("bigint") // 1000
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), ts).cast("bigint")
 
 
 def date_to_ms(c: str | Column) -> Column:
     """A date to the epoch ms of its midnight."""
     d = col_of(c)
-    return F.datediff(d, _EPOCH_DATE).cast("bigint") * MS_PER_DAY
+    return F.datediff(d, _epoch_date()).cast("bigint") * MS_PER_DAY
 
 
 def hhmm_to_ms(c: str | Column) -> Column:

@@ -150,15 +150,18 @@ def load_audit(checked: DataFrame) -> DataFrame:
     )
 
 
-def to_exchange_form(typed: DataFrame) -> DataFrame:
-    """Typed table to the exchange form: temporal columns as epoch milliseconds."""
+def to_exchange_form(typed: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Typed table to the exchange form: temporal columns as epoch milliseconds.
+
+    ``carry`` names extra columns to keep after the 27.
+    """
     conv = {
         "incident_datetime": timestamp_to_ms("incident_datetime"),
         "report_datetime": timestamp_to_ms("report_datetime"),
         "incident_date": date_to_ms("incident_date"),
         "incident_time": hhmm_to_ms("incident_time"),
     }
-    return typed.select(*[conv[c].alias(c) if c in conv else F.col(c) for c in TYPED_COLUMNS])
+    return typed.select(*[conv[c].alias(c) if c in conv else F.col(c) for c in TYPED_COLUMNS], *(carry or []))
 
 
 def _sql_typed(name: str, kind: str) -> str:
@@ -262,3 +265,24 @@ SELECT count(*) AS input_rows,
        count(DISTINCT row_id) FILTER (WHERE admitted AND len(reasons) = 0) AS loaded
 FROM checked
 """
+
+# The archive after inserting, in exchange form, every loaded key it lacks.
+INCREMENTAL_MERGE_SQL = _CHECKED + """
+, loaded AS (SELECT * EXCLUDE (source_file, source_line, admitted, reasons, raw, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY source_file, source_line) AS rn
+    FROM checked WHERE admitted AND len(reasons) = 0) WHERE rn = 1)
+SELECT * FROM incident_archive
+UNION ALL
+SELECT row_id,
+       CAST(epoch_ms(incident_datetime) AS BIGINT) AS incident_datetime,
+       CAST(epoch_ms(CAST(incident_date AS TIMESTAMP)) AS BIGINT) AS incident_date,
+       CAST(substr(incident_time, 1, 2) AS BIGINT) * 3600000 + CAST(substr(incident_time, 4, 2) AS BIGINT) * 60000
+         AS incident_time,
+       incident_year, incident_day_of_week,
+       CAST(epoch_ms(report_datetime) AS BIGINT) AS report_datetime,
+       incident_id, incident_number, cad_number, report_type_code, report_type_description, filed_online,
+       incident_code, incident_category, incident_subcategory, incident_description, resolution, intersection,
+       cnn, police_district, analysis_neighborhood, supervisor_district, supervisor_district_2012,
+       latitude, longitude, point
+FROM loaded WHERE row_id NOT IN (SELECT row_id FROM incident_archive)
+"""
