@@ -77,7 +77,7 @@ def run_ingest(
 
 def read_typed(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored exchange-form table with readable times again (27 columns)."""
-    return readable_times(spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path)).select(*TYPED_COLUMNS)
+    return readable_times(spark.read.parquet(table_path).select(*ARCHIVE_SCHEMA.names)).select(*TYPED_COLUMNS)
 
 
 def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def run_resumable_ingest(
         list(pool.map(commit, pending))
     if not files.path_exists(spark, table):
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table)
+    return spark.read.parquet(table).select(*ARCHIVE_SCHEMA.names)
 
 
 def resume_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
