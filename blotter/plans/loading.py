@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import ingest as G
+from blotter.operators import profile
 from blotter.operators.clean import readable_times
 from blotter.schemas import ARCHIVE_SCHEMA, TYPED_COLUMNS
 from blotter.session import scratch_path
@@ -224,3 +225,11 @@ def jdbc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     jdbc.write_jdbc(rows, url, table)
     back = jdbc.read_jdbc(spark, url, table, split_by="row_id", parts=4, fetch_size=10_000)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields])
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.column_profile(feed(spark, tables_dir))
+
+
+def value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.value_distribution(feed(spark, tables_dir))
