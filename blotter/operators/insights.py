@@ -171,6 +171,42 @@ def approx_median_coordinates(clean: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
+def district_trend(
+    clean: DataFrame, ts: str = "incident_datetime", year: str = "incident_year", min_year: int = 2018
+) -> DataFrame:
+    """Clean incident counts per police district (Unknown when missing), stored year and month."""
+    return (
+        clean.where(F.col(ts).isNotNull() & (F.col(year) >= min_year))
+        .groupBy(
+            fill_unknown("police_district").alias("police_district"),
+            F.col(year).cast("int").alias("incident_year"),
+            F.month(ts).cast("int").alias("month"),
+        )
+        .agg(F.count(F.lit(1)).alias("incident_count"))
+    )
+
+
+def resolution_by_district(clean: DataFrame, outcome: str = "resolution", open_value: str = OPEN_RESOLUTION) -> DataFrame:
+    """Resolved share per police district (Unknown when missing), in one scan."""
+    per = clean.groupBy(fill_unknown("police_district").alias("police_district")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col(outcome).isNotNull() & (F.col(outcome) != F.lit(open_value))).alias("resolved"),
+    )
+    return per.select("police_district", "total", "resolved", percent("resolved", "total").alias("resolution_rate_pct"))
+
+
+def report_delay(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Hours from incident to report per category: rows with both times, and the approximate
+    median and 90th percentile (rank error 1 / accuracy), from one partial aggregate."""
+    hours = F.timestamp_diff("SECOND", F.col("incident_datetime"), F.col("report_datetime")) / 3600.0
+    timed = clean.where(F.col("incident_datetime").isNotNull() & F.col("report_datetime").isNotNull())
+    return timed.groupBy("incident_category").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"),
+        F.percentile_approx(hours, 0.9, accuracy).alias("p90_hours"),
+    )
+
+
 _CLEAN = f"WITH clean AS ({CLEAN_INCIDENTS_SQL})\n"
 
 TOP_CATEGORIES_SQL = _CLEAN + """
@@ -250,3 +286,18 @@ SELECT incident_category, count(*) AS total_incidents,
 FROM clean GROUP BY 1
 """
 
+
+DISTRICT_TREND_SQL = _CLEAN + """
+SELECT coalesce(police_district, 'Unknown') AS police_district, CAST(incident_year AS INTEGER) AS incident_year,
+       CAST(month(incident_datetime) AS INTEGER) AS month, count(*) AS incident_count
+FROM clean WHERE incident_datetime IS NOT NULL AND incident_year >= 2018 GROUP BY ALL
+"""
+
+RESOLUTION_BY_DISTRICT_SQL = _CLEAN + """
+, per AS (SELECT coalesce(police_district, 'Unknown') AS police_district, count(*) AS total,
+                 count(*) FILTER (WHERE resolution IS NOT NULL AND resolution <> 'Open or Active') AS resolved
+          FROM clean GROUP BY 1)
+SELECT police_district, total, resolved,
+       CAST((resolved * 10000 * 2 + total) // (2 * total) AS DOUBLE) / 100 AS resolution_rate_pct
+FROM per
+"""

@@ -101,6 +101,18 @@ def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.summary_stats(clean(spark, tables_dir))
 
 
+def district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.district_trend(clean(spark, tables_dir))
+
+
+def resolution_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.resolution_by_district(clean(spark, tables_dir))
+
+
+def report_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.report_delay(clean(spark, tables_dir))
+
+
 def approx_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.approx_summary_stats(clean(spark, tables_dir))
 

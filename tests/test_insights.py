@@ -102,3 +102,21 @@ def test_clean_table_on_odd_tables_matches_sql(spark, data_dir):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW incident_archive AS SELECT * FROM '{path}'")
     assert got == sorted(con.sql(CLEAN_INCIDENTS_SQL).fetchall())
+
+
+def test_added_district_views(spark):
+    df = clean_rows(spark, [row(1), row(2, district=None, res="Open or Active"), row(3, res=None)])
+    rates = {r.police_district: (r.total, r.resolved, r.resolution_rate_pct) for r in I.resolution_by_district(df).collect()}
+    assert rates == {"North": (2, 1, 50.0), "Unknown": (1, 0, 0.0)}
+    trend = sorted(tuple(r) for r in I.district_trend(df).collect())
+    assert trend == [("North", 2024, 1, 2), ("Unknown", 2024, 1, 1)]
+
+
+def test_report_delay_close_to_exact(spark):
+    import statistics
+
+    rows = [(i, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1) + dt.timedelta(minutes=7 * i), "A") for i in range(500)]
+    df = spark.createDataFrame(rows, "row_id bigint, incident_datetime timestamp_ntz, report_datetime timestamp_ntz, incident_category string")
+    r = I.report_delay(df).first()
+    hours = sorted(7 * i / 60 for i in range(500))
+    assert r.n == 500 and abs(r.median_hours - statistics.median(hours)) <= 7 / 60 * 6
