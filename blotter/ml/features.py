@@ -27,6 +27,18 @@ OTHER = "Other"
 SEED = 42
 
 
+def bucket_rare(df: DataFrame, column: str, n: int = 10, other: str = OTHER, output: str = "label_raw") -> DataFrame:
+    """Keeps the n most frequent values of ``column`` (ties to the smaller value) and relabels the rest.
+
+    The top list is a partial-aggregated count cut to n rows, so broadcasting
+    it is bounded by n.  A real value spelled like ``other`` merges with the bucket.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    top = top_k(counts, "_n", column, n).select(column, F.col(column).alias("_top"))
+    joined = df.join(F.broadcast(top), column, "left")
+    return joined.withColumn(output, F.coalesce(F.col("_top"), F.lit(other))).drop("_top")
+
+
 def ml_features(clean: DataFrame, top_n: int = 10, other: str = OTHER) -> DataFrame:
     """One row per clean, timestamped incident with hour, weekday (Sunday 1), month,
     stored year, position, filled district, and the category bucketed into the
@@ -40,14 +52,9 @@ def ml_features(clean: DataFrame, top_n: int = 10, other: str = OTHER) -> DataFr
         "latitude", "longitude",
         fill_unknown("police_district").alias("police_district"),
     )
-    counts = rows.groupBy("incident_category").agg(F.count(F.lit(1)).alias("n"))
-    top = top_k(counts, "n", "incident_category", top_n).select(
-        "incident_category", F.col("incident_category").alias("_top")
-    )
-    return rows.join(F.broadcast(top), "incident_category", "left").select(
+    return bucket_rare(rows, "incident_category", top_n, other).select(
         "row_id", "incident_category", "hour", "day_of_week", "month", "year",
-        "latitude", "longitude", "police_district",
-        F.coalesce(F.col("_top"), F.lit(other)).alias("label_raw"),
+        "latitude", "longitude", "police_district", "label_raw",
     )
 
 

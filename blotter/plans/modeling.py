@@ -1,12 +1,15 @@
 """Classification jobs: features, split, preparation, tuned models, scoring and the classification stage.
 
-Tuning the three families is the expensive step, so within one Spark
-application the tuned models of an input folder are computed once and shared
-by every job that needs them.
+Tuning the three families is the expensive step, so the tuned models of an
+input are computed once and shared by every job that needs them: in memory
+within an application, and as stored models under the shared folder across
+applications, for as long as the input files are unchanged.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from blotter.ml import training as TR
 from blotter.operators import predictions as P
 from blotter.plans.analysis import clean
 from blotter.schemas import METRICS_DOCUMENT_SCHEMA
-from blotter.session import scratch_path, use_utc
+from blotter.session import scratch_path, shared_dir, use_utc
 from blotter.sources import files
 
 TOP_N = 10
@@ -35,12 +38,45 @@ def split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MF.train_test_split(features(spark, tables_dir), TRAIN_RATIO)
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        it = p.getFileSystem(conf).listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+
+
 def tuned(spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS) -> TR.TunedFamilies:
-    """The three tuned families for this input folder, fitted once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), repr(grids))
-    if key not in _TUNED:
-        _TUNED[key] = TR.tune_families(split(spark, tables_dir), grids, FOLDS)
-    return _TUNED[key]
+    """The three tuned families for this input, fitted once.
+
+    Tuning is by far the most expensive step.  Within one application the
+    result is kept in memory; across applications the winners and grid
+    scores are stored under the shared folder, keyed by a digest of the input
+    files and the tuning settings, and reused while the input is unchanged.
+    """
+    source = f"{tables_dir.rstrip('/')}/incident_archive.parquet"
+    settings = f"{input_fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
+    digest = hashlib.sha256(settings.encode()).hexdigest()[:24]
+    key = (spark.sparkContext.applicationId, digest)
+    if key in _TUNED:
+        return _TUNED[key]
+    rows = split(spark, tables_dir)
+    store = f"{shared_dir(spark)}/blotter/tuned/{digest}"
+    if files.path_exists(spark, f"{store}/_COMPLETE"):
+        train = rows.where("is_train").drop("is_train").persist()
+        test = rows.where(~F.col("is_train")).drop("is_train").persist()
+        result = TR.TunedFamilies.load(spark, store, train, test)
+    else:
+        result = TR.tune_families(rows, grids, FOLDS)
+        result.save(spark, store)
+    _TUNED[key] = result
+    return result
 
 
 def ml_features(spark: SparkSession, tables_dir: str) -> DataFrame:

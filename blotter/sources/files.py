@@ -40,16 +40,18 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     df = (
         spark.read.options(**_CSV_TEXT_OPTIONS)
         .option("multiLine", str(multi_line).lower())
-        .option("emptyValue", "")
-        .option("nullValue", "\u0000")
         .option("enforceSchema", "true")
         .schema(FEED_TEXT_SCHEMA)
         .csv(path)
+    )
+    # The CSV parser reports an unquoted empty field as NULL; the delivered form is empty text.
+    df = (
+        df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_TEXT_SCHEMA.names], "_metadata")
         .withColumn("source_file", F.col("_metadata.file_name"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     line = F.row_number().over(Window.partitionBy("source_file").orderBy("_seq")) + 1
-    return df.withColumn("source_line", line.cast("bigint")).drop("_seq")
+    return df.withColumn("source_line", line.cast("bigint")).drop("_seq", "_metadata")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -83,3 +83,24 @@ def test_small_grid_tunes_saves_and_reloads(spark, scratch, family, grid):
     a = [r.prediction for r in TR.score(model, tuned.test).orderBy("row_id").collect()]
     b = [r.prediction for r in TR.score(again, tuned.test).orderBy("row_id").collect()]
     assert a == b
+
+
+def test_tuned_models_are_stored_and_reused(spark, data_dir):
+    import os
+
+    from blotter.plans import modeling
+
+    d = os.path.join(data_dir, "sf0.001")
+    grids = {
+        "random_forest": {"numTrees": [3], "maxDepth": [2], "maxBins": [8]},
+        "linear_svc": {"regParam": [0.1], "maxIter": [5], "tol": [1e-2]},
+        "naive_bayes": {"smoothing": [1.0]},
+    }
+    first = modeling.tuned(spark, d, grids)
+    before = {f: [r.prediction for r in TR.score(first.best_model(f), first.test).orderBy("row_id").collect()]
+              for f in TR.FAMILIES}
+    modeling._TUNED.clear()
+    again = modeling.tuned(spark, d, grids)
+    assert again is not first and again.grids == first.grids
+    for f in TR.FAMILIES:
+        assert [r.prediction for r in TR.score(again.best_model(f), again.test).orderBy("row_id").collect()] == before[f]

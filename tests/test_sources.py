@@ -58,3 +58,24 @@ def test_publish_skips_empty_and_writes_names_once(spark):
     assert [(r.table_name, r.row_count) for r in out] == [("a", 1)]
     out = catalog.publish_results(spark, {"a": a.union(a)}, "t_pub").collect()
     assert spark.table("t_pub.a").count() == 2 and out[0].row_count == 2
+
+
+def test_read_feed_csv_keeps_fields_intact(spark, scratch):
+    import os
+
+    from blotter.schemas import FEED_COLUMNS
+
+    folder = f"{scratch}/delivered"
+    os.makedirs(folder, exist_ok=True)
+    header = ",".join(FEED_COLUMNS)
+    # Made-up delivery lines: a quoted comma, doubled quotes, an embedded newline and a trailing space.
+    first = ['"2024/1/5 1:05:00 PM"', "", "", "2024", "Friday", "", "100", "", "", "", "II", "",
+             "true", "", '"Theft, petty"', "", '"He said ""stop""\nthen left"', "Closed ", ""] + [""] * 16
+    second = ["", "", "", "2024", "Friday", "", "101"] + [""] * 28
+    with open(f"{folder}/feed_20240105_b000.csv", "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + ",".join(first) + "\n" + ",".join(second) + "\n")
+    rows = files.read_feed_csv(spark, folder).orderBy("source_line").collect()
+    assert [r.source_line for r in rows] == [2, 3] and rows[0].source_file == "feed_20240105_b000.csv"
+    assert rows[0].incident_category == "Theft, petty"
+    assert rows[0].incident_description == 'He said "stop"\nthen left'
+    assert rows[0].resolution == "Closed " and rows[1].incident_category == ""
