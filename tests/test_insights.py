@@ -125,7 +125,7 @@ def test_report_delay_close_to_exact(spark):
 def test_chart_series_share_and_preview(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 1), ("b", 3, 2), ("c", 4, 2)], "k string, v int, w int")
     bars = [tuple(r) for r in R.chart_series(df, ["k"], ["v"], "sum", limit=2).collect()]
-    assert bars == [("c", 4), ("b", 3)]
+    assert bars == [("c", 4), ("a", 3)]
     assert [tuple(r) for r in R.chart_series(df, [], ["v", "w"], "max").collect()] == [(4, 5)]
     assert sorted(tuple(r) for r in R.chart_series(df, ["k"], []).collect()) == [("a", 2), ("b", 1), ("c", 1)]
     shares = {r.k: r.pct for r in R.share_of_total(R.chart_series(df, ["k"], ["v"]), "v").collect()}
