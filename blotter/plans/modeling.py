@@ -66,15 +66,8 @@ def tuned(spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS) ->
     key = (spark.sparkContext.applicationId, digest)
     if key in _TUNED:
         return _TUNED[key]
-    rows = split(spark, tables_dir)
     store = f"{shared_dir(spark)}/blotter/tuned/{digest}"
-    if files.path_exists(spark, f"{store}/_COMPLETE"):
-        train = rows.where("is_train").drop("is_train").persist()
-        test = rows.where(~F.col("is_train")).drop("is_train").persist()
-        result = TR.TunedFamilies.load(spark, store, train, test)
-    else:
-        result = TR.tune_families(rows, grids, FOLDS)
-        result.save(spark, store)
+    result = TR.tune_families(split(spark, tables_dir), grids, FOLDS, store=store)
     _TUNED[key] = result
     return result
 
