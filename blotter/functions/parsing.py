@@ -41,26 +41,16 @@ def lenient_bigint(c: str | Column) -> Column:
 def lenient_timestamp(c: str | Column) -> Column:
     """Parse ``yyyy/M/d h:m:s AM`` (12-hour clock) to a wall-clock timestamp_ntz.
 
-    Built from the matched fields with ``try_make_timestamp_ntz`` so the result
-    never depends on the session time zone; impossible dates or clock values
-    give NULL.
+    The text is checked against the layout once, then read by Spark's
+    datetime parser with an explicit UTC offset appended, so the instant never
+    depends on the session time zone (no daylight-saving gap can move it);
+    that instant, counted from the epoch, is the wall-clock value.
+    Impossible dates or clock values give NULL.
     """
     s = blank_to_null(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _TS_PATTERN, i)
-
-    hour12 = part(4).cast("int")
-    is_pm = F.upper(part(7)) == F.lit("PM")
-    hour24 = (hour12 % 12) + F.when(is_pm, F.lit(12)).otherwise(F.lit(0))
-    valid = s.rlike(_TS_PATTERN) & hour12.between(1, 12)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            hour24, part(5).cast("int"), part(6).cast("decimal(16,6)"),
-        ),
-    )
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy/M/d h:m:s a Z"))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.when(s.rlike(_TS_PATTERN), wall)
 
 
 def strict_date(c: str | Column) -> Column:

@@ -81,3 +81,8 @@ def test_exchange_round_trip(spark):
     ms = df.select(TM.timestamp_to_ms("ts").alias("a"), TM.date_to_ms("d").alias("b"), TM.hhmm_to_ms("t").alias("c"))
     back = ms.select(TM.ms_to_timestamp("a"), TM.ms_to_date("b"), TM.ms_to_hhmm("c")).first()
     assert back == (dt.datetime(2024, 3, 5, 13, 5), dt.date(2024, 3, 5), "13:05")
+
+
+def test_lenient_timestamp_odd_text_gives_null(spark):
+    odd = ["2024/01/01 ab:00:00 PM", "x/y/z a:b:c PM", "2024/01/01", "2024/01/01 12:61:00 PM", "///  ::"]
+    assert one_col(spark, odd, P.lenient_timestamp) == [None] * len(odd)
