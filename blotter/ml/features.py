@@ -87,8 +87,9 @@ def stratified_sample(features: DataFrame, fraction: float = 0.1, seed: int = SE
     Rows are ranked inside their class by the hash with the distributed exact
     rank, so a class holding a third of all rows is never sorted in one task.
     """
+    exact_fraction = F.lit(repr(float(fraction))).cast("decimal(20,12)")
     quota = features.groupBy(label).agg(
-        F.floor(F.count(F.lit(1)) * F.lit(fraction) + F.lit(0.5)).cast("bigint").alias("_quota")
+        F.floor(F.count(F.lit(1)).cast("decimal(20,0)") * exact_fraction + F.lit(0.5)).cast("bigint").alias("_quota")
     )
     hashed = features.select(
         "row_id", label,
