@@ -19,6 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
