@@ -179,7 +179,7 @@ def to_exchange_form(typed: DataFrame, carry: list[str] | None = None) -> DataFr
     return typed.select(*[conv[c].alias(c) if c in conv else F.col(c) for c in TYPED_COLUMNS], *(carry or []))
 
 
-def _sql_typed(name: str, kind: str) -> str:
+def typed_sql(name: str, kind: str) -> str:
     s = f"NULLIF({name}, '')"
     if kind == "lenient_id":
         return f"TRY_CAST(TRY_CAST({s} AS DECIMAL(38,0)) AS BIGINT)"
@@ -206,13 +206,13 @@ def _sql_typed(name: str, kind: str) -> str:
     return s
 
 
-def _sql_reasons() -> str:
+def reasons_sql() -> str:
     parts = []
     for name, _, kind in TYPED_LAYOUT:
         if kind.startswith("strict_"):
-            parts.append(f"CASE WHEN NULLIF({name}, '') IS NOT NULL AND {_sql_typed(name, kind)} IS NULL "
+            parts.append(f"CASE WHEN NULLIF({name}, '') IS NOT NULL AND {typed_sql(name, kind)} IS NULL "
                          f"THEN 'parse:{name}' END")
-    lat, lon = _sql_typed("latitude", "strict_double"), _sql_typed("longitude", "strict_double")
+    lat, lon = typed_sql("latitude", "strict_double"), typed_sql("longitude", "strict_double")
     parts.append(f"CASE WHEN NOT ({lat} BETWEEN {LATITUDE_RANGE[0]} AND {LATITUDE_RANGE[1]}) THEN 'range:latitude' END")
     parts.append(f"CASE WHEN NOT ({lon} BETWEEN {LONGITUDE_RANGE[0]} AND {LONGITUDE_RANGE[1]}) THEN 'range:longitude' END")
     parts.append("CASE WHEN NULLIF(incident_day_of_week, '') IS NULL THEN 'required:incident_day_of_week' END")
@@ -224,11 +224,11 @@ def _sql_reasons() -> str:
 # The checked feed in DuckDB: typed columns, admission and reasons, as in check_feed.
 CHECKED_FEED_SQL = (
     "SELECT source_file, source_line, "
-    + ", ".join(f"{_sql_typed(n, k)} AS {n}" for n, _, k in TYPED_LAYOUT)
-    + f", ({_sql_typed('row_id', 'lenient_id')} IS NOT NULL AND NULLIF(incident_category, '') IS NOT NULL"
+    + ", ".join(f"{typed_sql(n, k)} AS {n}" for n, _, k in TYPED_LAYOUT)
+    + f", ({typed_sql('row_id', 'lenient_id')} IS NOT NULL AND NULLIF(incident_category, '') IS NOT NULL"
     + f" AND NULLIF(incident_year, '') IS NOT NULL"
-    + f" AND coalesce({_sql_typed('incident_year', 'strict_smallint')} >= {MIN_YEAR}, true)) AS admitted"
-    + f", {_sql_reasons()} AS reasons"
+    + f" AND coalesce({typed_sql('incident_year', 'strict_smallint')} >= {MIN_YEAR}, true)) AS admitted"
+    + f", {reasons_sql()} AS reasons"
     + ", row(" + ", ".join(FEED_COLUMNS) + ") AS raw"
     + " FROM incident_feed"
 )
@@ -237,10 +237,10 @@ _CHECKED = f"WITH checked AS ({CHECKED_FEED_SQL})\n"
 
 PARSE_FEED_SQL = (
     "SELECT source_file, source_line, "
-    + ", ".join(f"{_sql_typed(n, k)} AS {n}" for n, _, k in TYPED_LAYOUT)
+    + ", ".join(f"{typed_sql(n, k)} AS {n}" for n, _, k in TYPED_LAYOUT)
     + ", list_filter(["
     + ", ".join(
-        f"CASE WHEN NULLIF({n}, '') IS NOT NULL AND {_sql_typed(n, k)} IS NULL THEN '{n}' END"
+        f"CASE WHEN NULLIF({n}, '') IS NOT NULL AND {typed_sql(n, k)} IS NULL THEN '{n}' END"
         for n, _, k in TYPED_LAYOUT if k.startswith("strict_")
     )
     + "], lambda x: x IS NOT NULL) AS bad_columns FROM incident_feed"

@@ -81,7 +81,7 @@ VALUE_DISTRIBUTION_SQL = " UNION ALL ".join(
 
 
 def _column_profile_sql() -> str:
-    from blotter.operators.ingest import _sql_typed
+    from blotter.operators.ingest import typed_sql
 
     parts = []
     for c in FEED_COLUMNS:
@@ -89,7 +89,7 @@ def _column_profile_sql() -> str:
         if kind in ("text", "flag"):
             bad = "0"
         else:
-            bad = f"count(*) FILTER (WHERE {c} <> '' AND {_sql_typed(c, kind)} IS NULL)"
+            bad = f"count(*) FILTER (WHERE {c} <> '' AND {typed_sql(c, kind)} IS NULL)"
         parts.append(
             f"SELECT '{c}' AS column_name, '{TARGET_TYPES[kind]}' AS target_type, "
             f"count(*) FILTER (WHERE {c} = '') / count(*) AS null_rate, "
