@@ -23,6 +23,15 @@ from blotter.sources import catalog, files, jdbc
 NAMESPACE = "incidents"
 DEFAULT_JDBC_URL = "jdbc:derby:memory:incidents;create=true"
 
+# Declared relational types of the archive's key, number and flag columns; text
+# columns keep the dialect's unbounded text type, so no stored value is cut.
+ARCHIVE_COLUMN_TYPES = ", ".join(
+    f"{f.name} {sql}" for f in ARCHIVE_SCHEMA.fields
+    for sql in [{"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN"}.get(
+        f.dataType.simpleString())]
+    if sql
+)
+
 
 class QuarantineError(RuntimeError):
     """Raised in fail mode when a delivered line breaks a rule."""
@@ -222,7 +231,7 @@ def jdbc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = spark.conf.get("spark.blotter.jdbc.url", DEFAULT_JDBC_URL)
     table = "INCIDENT_ARCHIVE"
     rows = files.read_table(spark, tables_dir, "incident_archive")
-    jdbc.write_jdbc(rows, url, table)
+    jdbc.write_jdbc(rows, url, table, column_types=ARCHIVE_COLUMN_TYPES)
     back = jdbc.read_jdbc(spark, url, table, split_by="row_id", parts=4, fetch_size=10_000)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields])
 
