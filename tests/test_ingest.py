@@ -95,3 +95,36 @@ def test_run_ingest_fail_mode_and_quarantine(spark, scratch):
     stored = read_typed(spark, f"{scratch}/t").collect()
     assert [r.row_id for r in stored] == [1] and stored[0].incident_time == "13:30"
     assert spark.read.parquet(f"{scratch}/q").count() == 1
+
+
+@pytest.mark.parametrize("name", ["parse", "quarantine", "violations", "duplicates", "audit", "ingest", "profile"])
+def test_odd_feed_matches_sql(spark, data_dir, name):
+    import os
+
+    import duckdb
+
+    from blotter.operators import profile
+
+    path = os.path.join(data_dir, "odd", "incident_feed.parquet")
+    df = spark.read.parquet(path)
+    checked = G.check_feed(df)
+    ops = {
+        "parse": (G.parse_feed(df), G.PARSE_FEED_SQL),
+        "quarantine": (G.quarantine_rows(checked), G.QUARANTINE_FEED_ROWS_SQL),
+        "violations": (G.rule_violations(checked), G.FEED_RULE_VIOLATIONS_SQL),
+        "duplicates": (G.duplicate_keys(checked), G.DUPLICATE_KEYS_SQL),
+        "audit": (G.load_audit(checked), G.LOAD_AUDIT_SQL),
+        "ingest": (G.ingest(df), G.INGEST_FEED_SQL),
+        "profile": (profile.column_profile(df), profile.COLUMN_PROFILE_SQL),
+    }
+    got_df, sql = ops[name]
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW incident_feed AS SELECT * FROM '{path}'")
+
+    def norm(rows):
+        return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows), key=repr)
+
+    got, want = norm(got_df.collect()), norm(con.sql(sql).fetchall())
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a == (pytest.approx(b) if name == "profile" else b)
