@@ -143,3 +143,47 @@ def fit_preparation(train: DataFrame, scaling: str = "standard"):
 
 def as_array(c: str) -> F.Column:
     return vector_to_array(F.col(c)).alias(c)
+
+
+def _features_sql() -> str:
+    from blotter.operators.clean import CLEAN_INCIDENTS_SQL
+
+    return f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL}),
+rows AS (SELECT row_id, incident_category, CAST(hour(incident_datetime) AS INTEGER) AS hour,
+                CAST(dayofweek(incident_datetime) + 1 AS INTEGER) AS day_of_week,
+                CAST(month(incident_datetime) AS INTEGER) AS month, CAST(incident_year AS INTEGER) AS year,
+                latitude, longitude, coalesce(police_district, 'Unknown') AS police_district
+         FROM clean WHERE incident_datetime IS NOT NULL),
+top AS (SELECT incident_category FROM rows GROUP BY 1 ORDER BY count(*) DESC, incident_category LIMIT 10)
+SELECT r.*, CASE WHEN r.incident_category IN (SELECT incident_category FROM top)
+                 THEN r.incident_category ELSE 'Other' END AS label_raw
+FROM rows r
+"""
+
+
+# Feature rows, in DuckDB.
+ML_FEATURES_SQL = _features_sql()
+
+LABEL_DISTRIBUTION_SQL = f"SELECT label_raw, count(*) AS count FROM ({ML_FEATURES_SQL}) GROUP BY 1"
+
+_SPLIT_SQL = f"""
+SELECT *, CAST(('0x' || substr(md5('42:' || CAST(row_id AS VARCHAR)), 1, 4)) AS INTEGER) / 65536.0 < 0.7 AS is_train
+FROM ({ML_FEATURES_SQL})
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT row_id, is_train FROM ({_SPLIT_SQL})"
+
+
+def _index_sql(column: str, output: str) -> str:
+    return f"""
+WITH split AS ({_SPLIT_SQL}),
+ranked AS (SELECT {column} AS v, row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 AS idx
+           FROM split WHERE is_train GROUP BY {column})
+SELECT s.row_id, s.{column}, CAST(coalesce(r.idx, (SELECT count(*) FROM ranked)) AS DOUBLE) AS {output}
+FROM split s LEFT JOIN ranked r ON s.{column} = r.v
+"""
+
+
+DISTRICT_INDEX_SQL = _index_sql("police_district", "district_idx")
+LABEL_INDEX_SQL = _index_sql("label_raw", "label")
