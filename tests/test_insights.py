@@ -131,3 +131,23 @@ def test_chart_series_share_and_preview(spark):
     shares = {r.k: r.pct for r in R.share_of_total(R.chart_series(df, ["k"], ["v"]), "v").collect()}
     assert shares == {"a": 30.0, "b": 30.0, "c": 40.0}
     assert [r.v for r in R.preview(df, ["v"], 2).collect()] == [1, 2]
+
+
+def test_approx_views_within_their_error_bounds(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01", "incident_archive.parquet")
+    clean = clean_incidents(spark.read.parquet(path))
+    exact = I.summary_stats(clean).first()
+    approx = I.approx_summary_stats(clean).first()
+    assert approx.total_incidents == exact.total_incidents
+    assert abs(approx.approx_categories - exact.distinct_categories) <= 0.15 * exact.distinct_categories
+    assert abs(approx.approx_districts - exact.distinct_districts) <= 0.15 * exact.distinct_districts
+    rows = clean.select("police_district", "latitude").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.police_district or "Unknown", []).append(r.latitude)
+    for m in I.approx_median_coordinates(clean).collect():
+        values = groups[m.district]
+        assert m.n == len(values)
+        below = sum(v < m.median_lat for v in values)
+        above = sum(v > m.median_lat for v in values)
+        assert below <= 0.51 * len(values) and above <= 0.51 * len(values) and m.median_lat in values
