@@ -104,3 +104,14 @@ def test_tuned_models_are_stored_and_reused(spark, data_dir):
     assert again is not first and again.grids == first.grids
     for f in TR.FAMILIES:
         assert [r.prediction for r in TR.score(again.best_model(f), again.test).orderBy("row_id").collect()] == before[f]
+
+
+def test_forest_importances_are_a_distribution(spark):
+    split = MF.train_test_split(feature_rows(spark))
+    tuned = TR.tune_families(split, {"random_forest": {"numTrees": [5], "maxDepth": [3], "maxBins": [8]}},
+                             folds=2, families=["random_forest"], parallelism=1)
+    model = tuned.best_model("random_forest")
+    values = model.stages[-1].featureImportances.toArray()
+    names = MF.NUMERIC_FEATURES + [f"police_district={d}" for d in TR.district_names(model)]
+    assert len(values) == len(names) and all(v >= 0 for v in values)
+    assert abs(sum(values) - 1.0) < 1e-9 or sum(values) == 0
