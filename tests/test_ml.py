@@ -115,3 +115,19 @@ def test_forest_importances_are_a_distribution(spark):
     names = MF.NUMERIC_FEATURES + [f"police_district={d}" for d in TR.district_names(model)]
     assert len(values) == len(names) and all(v >= 0 for v in values)
     assert abs(sum(values) - 1.0) < 1e-9 or sum(values) == 0
+
+
+def test_search_on_a_sample_refits_on_all_rows(spark):
+    split = MF.train_test_split(feature_rows(spark, 600))
+    grid = {"naive_bayes": {"smoothing": [0.5, 1.5]}}
+    tuned = TR.tune_families(split, grid, folds=2, families=["naive_bayes"], parallelism=2, tuning_fraction=0.5)
+    model = tuned.best_model("naive_bayes")
+    assert len(tuned.grids["naive_bayes"]) == 2
+    # The refitted model's class priors come from every training row, not the sample.
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(tuned.train)
+    rows = prepared.select("label", MF.as_array("features"))
+    smoothing = model.stages[-1].getSmoothing()
+    priors = {r.label: r.log_prior for r in naive_bayes_parameters(rows, smoothing).collect()}
+    pi = model.stages[-1].pi.toArray()
+    assert all(priors[float(c)] == pytest.approx(pi[c]) for c in range(len(pi)))
+    assert TR.score(model, tuned.test).count() == tuned.test.count()
