@@ -52,7 +52,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
 
 
-def tuned(spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS) -> TR.TunedFamilies:
+def tuned(
+    spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS, tuning_fraction: float | None = None
+) -> TR.TunedFamilies:
     """The three tuned families for this input, fitted once.
 
     Tuning is by far the most expensive step.  Within one application the
@@ -61,13 +63,14 @@ def tuned(spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS) ->
     files and the tuning settings, and reused while the input is unchanged.
     """
     source = f"{tables_dir.rstrip('/')}/incident_archive.parquet"
-    settings = f"{input_fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
+    settings = (f"{input_fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
+                f"|{tuning_fraction}")
     digest = hashlib.sha256(settings.encode()).hexdigest()[:24]
     key = (spark.sparkContext.applicationId, digest)
     if key in _TUNED:
         return _TUNED[key]
     store = f"{shared_dir(spark)}/blotter/tuned/{digest}"
-    result = TR.tune_families(split(spark, tables_dir), grids, FOLDS, store=store)
+    result = TR.tune_families(split(spark, tables_dir), grids, FOLDS, store=store, tuning_fraction=tuning_fraction)
     _TUNED[key] = result
     return result
 
