@@ -63,8 +63,9 @@ def tuned(
     files and the tuning settings, and reused while the input is unchanged.
     """
     source = f"{tables_dir.rstrip('/')}/incident_archive.parquet"
-    settings = (f"{input_fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
-                f"|{tuning_fraction}")
+    settings = f"{input_fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
+    if tuning_fraction is not None:
+        settings += f"|sample {tuning_fraction}"
     digest = hashlib.sha256(settings.encode()).hexdigest()[:24]
     key = (spark.sparkContext.applicationId, digest)
     if key in _TUNED:
