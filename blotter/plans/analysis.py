@@ -6,7 +6,7 @@ holds the input tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import insights as I
@@ -180,10 +180,9 @@ def result_csv_round_trip(spark: SparkSession, tables_dir: str, out: str | None
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write a result as one headed CSV file and return its row count, observed during the write."""
-    obs = Observation()
-    files.write_result_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get["rows"])
+    """Write a result as one headed CSV file and return its row count, read from the written file."""
+    files.write_result_csv(df, path)
+    return files.read_result_csv(df.sparkSession, path, df.schema).count()
 
 
 def analysis_stage(
@@ -191,8 +190,8 @@ def analysis_stage(
 ) -> DataFrame:
     """Raw table, clean table, summary view and the nine saved insight results.
 
-    Each insight is computed once, from the saved clean table, and its row
-    count is observed while its CSV is written.
+    Each insight is computed once, from the saved clean table; its row count
+    is read back from the small file it was written to.
     """
     use_utc(spark)
     out = out or scratch_path(spark, "analysis")

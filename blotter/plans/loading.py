@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import ingest as G
@@ -56,8 +56,7 @@ def run_ingest(
 
     ``on_error="fail"`` aborts on the first line that breaks a rule, before
     anything is written; ``"quarantine"`` writes such lines, with their
-    reasons, to ``quarantine_path``.  Counts are observed during the writes,
-    so the input is not scanned again to report them.
+    reasons, to ``quarantine_path``.
     """
     checked = G.check_feed(feed_df)
     bad = G.quarantine_rows(checked)
@@ -66,23 +65,18 @@ def run_ingest(
         if first:
             r = first[0]
             raise QuarantineError(f"{r.source_file} line {r.source_line}: {', '.join(r.reasons)}")
-    audit = Observation()
-    observed = checked.observe(
-        audit,
+    if quarantine_path:
+        files.write_parquet(bad, quarantine_path)
+    files.write_parquet(G.to_exchange_form(G.first_per_key(G.valid_rows(checked))), table_path)
+    # Counts come from one aggregate over the checked lines and from the
+    # stored table's footers, not from listeners attached to the session.
+    a = checked.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(~F.col("admitted")).alias("dropped"),
         F.count_if(F.col("admitted") & (F.size("reasons") > 0)).alias("quarantined"),
-    )
-    if quarantine_path:
-        files.write_parquet(G.quarantine_rows(observed), quarantine_path)
-        table_source = checked
-    else:
-        table_source = observed
-    loaded = Observation()
-    table = G.to_exchange_form(G.first_per_key(G.valid_rows(table_source)))
-    files.write_parquet(table.observe(loaded, F.count(F.lit(1)).alias("loaded")), table_path)
-    a = audit.get
-    return LoadReport(int(a["input_rows"]), int(a["dropped"]), int(a["quarantined"]), int(loaded.get["loaded"]))
+    ).first()
+    loaded = feed_df.sparkSession.read.parquet(table_path).count()
+    return LoadReport(int(a["input_rows"]), int(a["dropped"]), int(a["quarantined"]), int(loaded))
 
 
 def read_typed(spark: SparkSession, table_path: str) -> DataFrame:
