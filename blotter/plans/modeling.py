@@ -134,9 +134,9 @@ def naive_bayes_parameters(train: DataFrame, smoothing: float = 1.5) -> DataFram
     exploded = train.select("label", F.posexplode("features").alias("feature", "value"))
     sums = exploded.groupBy("label", "feature").agg(F.sum("value").alias("s_cj"))
     per_class = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    totals = train.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d"))
-    k = per_class.count()
-    n, d = totals.first()
+    n, k, d = train.agg(
+        F.count(F.lit(1)), F.count_distinct("label"), F.max(F.size("features"))
+    ).first()
     class_sums = sums.groupBy("label").agg(F.sum("s_cj").alias("s_c"))
     joined = sums.join(class_sums, "label").join(per_class, "label")
     return joined.select(
