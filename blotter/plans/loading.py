@@ -68,15 +68,13 @@ def run_ingest(
     if quarantine_path:
         files.write_parquet(bad, quarantine_path)
     files.write_parquet(G.to_exchange_form(G.first_per_key(G.valid_rows(checked))), table_path)
-    # Counts come from one aggregate over the checked lines and from the
-    # stored table's footers, not from listeners attached to the session.
-    a = checked.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(~F.col("admitted")).alias("dropped"),
-        F.count_if(F.col("admitted") & (F.size("reasons") > 0)).alias("quarantined"),
-    ).first()
-    loaded = feed_df.sparkSession.read.parquet(table_path).count()
-    return LoadReport(int(a["input_rows"]), int(a["dropped"]), int(a["quarantined"]), int(loaded))
+    # Input and dropped lines need only the key, category and year columns, so
+    # this count reads just those; the other counts come from the stored files.
+    spark = feed_df.sparkSession
+    a = checked.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(~F.col("admitted")).alias("dropped")).first()
+    quarantined = spark.read.parquet(quarantine_path).count() if quarantine_path else bad.count()
+    loaded = spark.read.parquet(table_path).count()
+    return LoadReport(int(a["input_rows"]), int(a["dropped"]), int(quarantined), int(loaded))
 
 
 def read_typed(spark: SparkSession, table_path: str) -> DataFrame:
