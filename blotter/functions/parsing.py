@@ -15,10 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year/month/day hour:minute:second AM|PM on a 12-hour clock; fields may be unpadded.
-_TS_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])$"
-_DATE_PATTERN = r"^\d{4}/\d{2}/\d{2}$"
-_TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d)$"
-_INT_PATTERN = r"^\s*[+-]?\d+\s*$"
+_TS_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])\z"
+_DATE_PATTERN = r"^\d{4}/\d{2}/\d{2}\z"
+_TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d)\z"
+_INT_PATTERN = r"^\s*[+-]?\d+\s*\z"
+_DOUBLE_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -77,7 +78,9 @@ def strict_smallint(c: str | Column) -> Column:
 
 
 def strict_double(c: str | Column) -> Column:
-    return blank_to_null(c).try_cast("double")
+    """A decimal number to a double; type suffixes, hexadecimal and other notations are NULL."""
+    s = blank_to_null(c)
+    return F.when(s.rlike(_DOUBLE_PATTERN), s.try_cast("double"))
 
 
 def parse_flag(c: str | Column) -> Column:

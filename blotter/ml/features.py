@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import fill_unknown
 from blotter.operators.insights import top_k
-from blotter.operators.joins import lookup_join
 from blotter.operators.ranking import rank_within_groups
 
 NUMERIC_FEATURES = ["hour", "day_of_week", "month", "year", "latitude", "longitude"]
@@ -96,7 +95,7 @@ def stratified_sample(features: DataFrame, fraction: float = 0.1, seed: int = SE
         F.md5(F.concat_ws(":", F.lit(f"sample:{seed}"), F.col("row_id").cast("string"))).alias("_h"),
     )
     ranked = rank_within_groups(hashed, [label], ["_h", "row_id"])
-    return lookup_join(ranked, quota, label, "inner").where(F.col("_rank") <= F.col("_quota")).select("row_id", label)
+    return ranked.join(quota, label).where(F.col("_rank") <= F.col("_quota")).select("row_id", label)
 
 
 class ClampUnitInterval(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -137,10 +136,6 @@ def preparation_stages(scaling: str = "standard") -> list:
     return stages
 
 
-def fit_preparation(train: DataFrame, scaling: str = "standard"):
-    return Pipeline(stages=preparation_stages(scaling)).fit(train)
-
-
 def as_array(c: str) -> F.Column:
     return vector_to_array(F.col(c)).alias(c)
 

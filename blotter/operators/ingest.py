@@ -27,18 +27,6 @@ RULES = (
     + [f"length:{c}" for c, _ in LENGTH_LIMITS]
 )
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read by fewer tasks than the cluster has cores before row-wise parsing.
-
-    Parsing is CPU-bound per line.  A large input already arrives in many
-    splits and is left alone; a small one (a single file or row group) would
-    otherwise be parsed by one task while the other cores wait.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
 
 def _typed_columns(feed: DataFrame) -> list[Column]:
     return [PARSERS[kind](F.col(name)).cast(dtype).alias(name) for name, dtype, kind in TYPED_LAYOUT]
@@ -49,7 +37,6 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     Output: source_file, source_line, the 27 typed columns, ``bad_columns``.
     """
-    feed = spread(feed)
     typed = _typed_columns(feed)
     failures = [
         F.when(strict_failed(F.col(name), parsed), F.lit(name))
@@ -66,7 +53,6 @@ def check_feed(feed: DataFrame) -> DataFrame:
     """Parsed lines with ``admitted`` (not silently dropped), sorted rule ``reasons``
     and ``raw``, the 35 delivered text columns as one struct for exact comparison.
     """
-    feed = spread(feed)
     typed = _typed_columns(feed)
     by_name = dict(zip(TYPED_COLUMNS, typed))
     reasons: list[Column] = []

@@ -150,18 +150,6 @@ def approx_summary_stats(clean: DataFrame, rsd: float = 0.05) -> DataFrame:
     )
 
 
-def incident_summary(clean: DataFrame, key: str = "incident_category") -> DataFrame:
-    """Per category: volume, distinct districts, first and last time, unrounded mean position."""
-    return clean.groupBy(key).agg(
-        F.count(F.lit(1)).alias("total_incidents"),
-        F.count_distinct("police_district").alias("districts_affected"),
-        F.min("incident_datetime").alias("first_seen"),
-        F.max("incident_datetime").alias("last_seen"),
-        F.avg("latitude").alias("avg_lat"),
-        F.avg("longitude").alias("avg_lon"),
-    )
-
-
 def approx_median_coordinates(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate per-district median position (rank error 1 / accuracy), with exact counts."""
     return clean.groupBy(fill_unknown("police_district").alias("district")).agg(

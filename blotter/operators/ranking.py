@@ -4,7 +4,8 @@ A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sorts each group
 in a single task, which breaks when one group holds a third of all rows.
 Here rows are range-partitioned on (g, o) instead, so a large group is
 spread over many tasks in order; each task numbers its own slice, and a
-small table of per-slice counts gives every slice its offset.
+small table of per-slice counts gives every slice its offset.  The slices are
+stored first: counts and numbers must come from the same division of the rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
+from blotter.session import scratch_path
 
 
 def rank_within_groups(
@@ -24,13 +25,15 @@ def rank_within_groups(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_slice", F.spark_partition_id())
+    path = scratch_path(spark, "ranked")
+    df.repartitionByRange(n, *groups, *order).withColumn("_slice", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local = Window.partitionBy("_slice", *groups).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     sizes = ranged.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", *groups, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    ranked = lookup_join(numbered, offsets, ["_slice", *groups], "inner")
+    ranked = numbered.join(offsets, ["_slice", *groups])
     return ranked.withColumn("_rank", F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
 
 

@@ -7,8 +7,9 @@ paths.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import hashlib
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,67 +110,45 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.load_audit(G.check_feed(feed(spark, tables_dir)))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _folders(spark: SparkSession, path: str) -> dict[str, object]:
+    """The folders in a folder, by name; none if it doesn't exist."""
+    fs, p = files.filesystem(spark, path)
+    return {s.getPath().getName(): s.getPath() for s in fs.listStatus(p) if s.isDirectory()} if fs.exists(p) else {}
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def _plain(name: str) -> bool:
-    """A partition value that Spark writes into a folder name unescaped."""
-    return all(ch.isalnum() or ch in "._-" for ch in name)
-
-
-def run_resumable_ingest(
-    spark: SparkSession, feed_df: DataFrame, out_dir: str, stop_after: int | None = None, parallel_commits: int = 8
-) -> DataFrame:
+def run_resumable_ingest(spark: SparkSession, feed_df: DataFrame, out_dir: str, stop_after: int | None = None) -> DataFrame:
     """Load delivery files in name order, committing each file on its own.
 
-    First the winning line of every key is fixed once for the whole feed
-    (first valid line by file and line), stored by the file it came from;
-    that step is a single job and is redone whole if it was interrupted.
-    Then each file's winners are written to the table's folder for that file
-    and a marker records the commit.  A restart skips committed files and
-    rewrites a partly written one, so no line is loaded twice or skipped.
+    The files that aren't committed yet are checked in one job: a key's first
+    valid line wins unless an earlier commit has the key.  Then each file's
+    lines are moved into the table in name order; that move is its commit.  A
+    restart takes up the remaining files, and those that have arrived since.
     ``stop_after`` commits at most that many files in this call (to exercise
     restarts).
     """
-    winners = f"{out_dir}/winners"
-    table = f"{out_dir}/table"
-    commits = f"{out_dir}/_commits"
-    if not files.path_exists(spark, f"{winners}/_SUCCESS"):
-        checked = G.check_feed(feed_df)
-        files.write_parquet(G.quarantine_rows(checked), f"{out_dir}/quarantine")
-        kept = G.first_per_key(G.valid_rows(checked), columns=[*TYPED_COLUMNS, "source_file"])
-        staged = G.to_exchange_form(kept.withColumnRenamed("source_file", "kept_file"), carry=["kept_file"])
-        files.write_parquet(staged, winners, partition_by=["kept_file"])
-    names = [r[0] for r in feed_df.select("source_file").distinct().orderBy("source_file").collect()]
-    pending = [n for n in names if not files.path_exists(spark, f"{commits}/{n}")]
+    table, done = f"{out_dir}/table", f"{out_dir}/done"
+    committed = spark.read.parquet(done) if files.path_exists(spark, done) else spark.createDataFrame([], "source_file string")
+    # A file's lines may be in the table though the call ended before it was noted as done.
+    moved = spark.createDataFrame([(unquote(name.partition("=")[2]),) for name in _folders(spark, table)], "source_file string")
+    pending = feed_df.join(committed.union(moved), "source_file", "left_anti")
     if stop_after is not None:
-        pending = pending[:stop_after]
-    staged_schema = spark.read.parquet(winners).drop("kept_file").schema
-
-    def commit(name: str) -> None:
-        folder = f"{winners}/kept_file={name}"
-        if files.path_exists(spark, folder) and _plain(name):
-            rows = spark.read.schema(staged_schema).parquet(folder)
-        else:
-            rows = spark.read.parquet(winners).where(F.col("kept_file") == name).drop("kept_file")
-        rows.write.mode("overwrite").parquet(f"{table}/source_file={name}")
-        _mark(spark, f"{commits}/{name}")
-
-    # Winners are fixed before any file commits, so file commits are independent
-    # of each other and run a few at a time.
-    with ThreadPoolExecutor(max_workers=parallel_commits) as pool:
-        list(pool.map(commit, pending))
-    if not files.path_exists(spark, table):
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return spark.read.parquet(table).select(*ARCHIVE_SCHEMA.names)
+        pending = pending.join(pending.select("source_file").distinct().orderBy("source_file").limit(stop_after), "source_file", "left_semi")
+    batch = scratch_path(spark, "pending")
+    checked = G.check_feed(pending)
+    files.write_parquet(G.quarantine_rows(checked), f"{out_dir}/quarantine/{batch.rpartition('/')[2]}")
+    kept = G.first_per_key(G.valid_rows(checked), columns=[*TYPED_COLUMNS, "source_file"])
+    if _folders(spark, table):
+        kept = kept.join(spark.read.schema(ARCHIVE_SCHEMA).parquet(table).select("row_id"), "row_id", "left_anti")
+    staged = G.to_exchange_form(kept.withColumnRenamed("source_file", "delivery"), carry=["delivery"])
+    staged.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(f"{batch}/table")
+    pending.select("source_file").distinct().write.parquet(f"{batch}/done")
+    fs, target = files.filesystem(spark, table)
+    fs.mkdirs(target)
+    for name, folder in sorted(_folders(spark, f"{batch}/table").items()):
+        if not fs.rename(folder, files.filesystem(spark, f"{table}/{name}")[1]):
+            raise OSError(f"{folder} could not be moved to {table}")
+    spark.read.parquet(f"{batch}/done").write.mode("append").parquet(done)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table).select(*ARCHIVE_SCHEMA.names)
 
 
 def resume_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,40 +157,41 @@ def resume_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readable_times(stored).select(*TYPED_COLUMNS)
 
 
-def merge_new_incidents(
-    spark: SparkSession, base: DataFrame, feed_df: DataFrame, table: str, work_dir: str, version: str
-) -> DataFrame:
-    """Insert-if-absent of newly delivered incidents into the archive table, in one commit.
+def start_archive(spark: SparkSession, base: DataFrame, table: str, work_dir: str) -> None:
+    """Create the archive table from its first rows; later deliveries are added as partitions."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE_SCHEMA.fields)
+    files.write_parquet(base.select(*ARCHIVE_SCHEMA.names), f"{work_dir}/base")
+    spark.sql(f"CREATE TABLE {table} ({columns}, delivery string) USING parquet PARTITIONED BY (delivery) LOCATION '{work_dir}/table'")
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (delivery = 'base') LOCATION '{work_dir}/base'")
 
-    New rows pass the same checks as the load; keys already in ``base`` keep
-    their stored row.  The merged table is written to a new version folder
-    and the catalog table is then pointed at it with a single catalog
-    update, so readers see all of the new rows or none.  A rerun with the
-    same feed finds every key present and writes the same rows again.
+
+def merge_new_incidents(spark: SparkSession, feed_df: DataFrame, table: str, work_dir: str, delivery: str) -> DataFrame:
+    """Add newly delivered incidents to the archive table in one commit.
+
+    New rows pass the same checks as the load, and rejected lines are stored
+    with their reasons under ``work_dir``.  Keys that the table has keep their
+    row, so no stored row is ever rewritten: the new ones are written beside
+    them and become visible together, as one partition.  If there are none, as
+    in a rerun, the table stays as it is.
     """
-    new = G.to_exchange_form(G.first_per_key(G.valid_rows(G.check_feed(feed_df))))
-    new_keys = new.select("row_id")
-    present = base.select("row_id").join(F.broadcast(new_keys), "row_id", "left_semi") \
-        if new_keys.count() <= 1_000_000 else base.select("row_id")
-    fresh = new.join(present, "row_id", "left_anti")
-    merged = base.select(*ARCHIVE_SCHEMA.names).unionByName(fresh.select(*ARCHIVE_SCHEMA.names))
-    path = f"{work_dir}/v={version}"
-    files.write_parquet(merged, path)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=path, source="parquet", schema=ARCHIVE_SCHEMA)
-    return spark.table(table)
+    checked = G.check_feed(feed_df)
+    files.write_parquet(G.quarantine_rows(checked), f"{work_dir}/quarantine/{delivery}")
+    new = G.to_exchange_form(G.first_per_key(G.valid_rows(checked)))
+    path = f"{work_dir}/{delivery}"
+    files.write_parquet(new.join(spark.table(table).select("row_id"), "row_id", "left_anti").select(*ARCHIVE_SCHEMA.names), path)
+    if not spark.read.parquet(path).isEmpty():
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (delivery = '{delivery}') LOCATION '{path}'")
+    return spark.table(table).select(*ARCHIVE_SCHEMA.names)
 
 
 def incremental_merge_feed(spark: SparkSession, tables_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Merge the feed into an archive table of this input, which is created when first needed."""
     catalog.ensure_namespace(spark, namespace)
-    work = scratch_path(spark, "archive_versions")
-    base = files.read_table(spark, tables_dir, "incident_archive")
-    table = f"{namespace}.incident_archive_merged"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return merge_new_incidents(spark, base, feed(spark, tables_dir), table, work, "1")
+    work = scratch_path(spark, "archive")
+    table = f"{namespace}.archive_{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(table):
+        start_archive(spark, files.read_table(spark, tables_dir, "incident_archive"), table, work)
+    return merge_new_incidents(spark, feed(spark, tables_dir), table, work, work.rpartition("-")[2])
 
 
 def jdbc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,9 +53,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def tuned(
-    spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS, tuning_fraction: float | None = None
+    spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS, tuning_fraction: float | None = None,
+    families: list[str] = TR.FAMILIES,
 ) -> TR.TunedFamilies:
-    """The three tuned families for this input, fitted once.
+    """The tuned ``families`` for this input, each fitted once, when first asked for.
 
     Tuning is by far the most expensive step.  Within one application the
     result is kept in memory; across applications the winners and grid
@@ -68,12 +69,17 @@ def tuned(
         settings += f"|sample {tuning_fraction}"
     digest = hashlib.sha256(settings.encode()).hexdigest()[:24]
     key = (spark.sparkContext.applicationId, digest)
-    if key in _TUNED:
-        return _TUNED[key]
+    known = _TUNED.get(key)
+    missing = [family for family in families if known is None or family not in known.best]
+    if not missing:
+        return known
     store = f"{shared_dir(spark)}/blotter/tuned/{digest}"
-    result = TR.tune_families(split(spark, tables_dir), grids, FOLDS, store=store, tuning_fraction=tuning_fraction)
-    _TUNED[key] = result
-    return result
+    result = TR.tune_families(split(spark, tables_dir), grids, FOLDS, families=missing, store=store, tuning_fraction=tuning_fraction)
+    if known is None:
+        known = _TUNED[key] = result
+    known.best.update(result.best)
+    known.grids.update(result.grids)
+    return known
 
 
 def ml_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +158,7 @@ def naive_bayes_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
-    t = tuned(spark, tables_dir)
+    t = tuned(spark, tables_dir, families=[family])
     model = t.best_model(family)
     TR.save_model(model, scratch_path(spark, f"model_{family}"))
     return TR.decoded_predictions(model, t.test)
@@ -214,7 +220,7 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tuned forest's normalised importances, named by input feature."""
-    model = tuned(spark, tables_dir).best_model("random_forest")
+    model = tuned(spark, tables_dir, families=["random_forest"]).best_model("random_forest")
     names = MF.NUMERIC_FEATURES + [f"police_district={d}" for d in TR.district_names(model)]
     values = model.stages[-1].featureImportances.toArray().tolist()
     return spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")

@@ -20,11 +20,16 @@ _CSV_TEXT_OPTIONS = {
 }
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop-compatible filesystem of a path, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible filesystem."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = filesystem(spark, path)
+    return fs.exists(p)
 
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -77,7 +77,7 @@ def test_small_grid_tunes_saves_and_reloads(spark, scratch, family, grid):
     labels = set(TR.label_names(model))
     preds = TR.decoded_predictions(model, tuned.test).collect()
     assert len(preds) == tuned.test.count()
-    assert {r.predicted_category for r in preds} <= labels | {"Unknown"}
+    assert {r.predicted_category for r in preds} <= labels | ({"Unknown"} if family == "random_forest" else set())
     TR.save_model(model, f"{scratch}/{family}")
     again = PipelineModel.load(f"{scratch}/{family}")
     a = [r.prediction for r in TR.score(model, tuned.test).orderBy("row_id").collect()]
@@ -131,3 +131,26 @@ def test_search_on_a_sample_refits_on_all_rows(spark):
     pi = model.stages[-1].pi.toArray()
     assert all(priors[float(c)] == pytest.approx(pi[c]) for c in range(len(pi)))
     assert TR.score(model, tuned.test).count() == tuned.test.count()
+
+
+def test_assembled_and_scaled_features_by_hand(spark):
+    rows = spark.createDataFrame(
+        [(1, "A", "x", 0, 1, 1, 2020, 37.0, -122.0), (2, "A", "x", 10, 3, 1, 2020, 37.0, -122.5), (3, "B", "y", 20, 5, 1, 2022, 38.0, -123.0)],
+        "row_id long, police_district string, label_raw string, hour int, day_of_week int, month int, year int, latitude double, longitude double",
+    )
+
+    def scaled(scaling, column):
+        model = Pipeline(stages=MF.preparation_stages(scaling)).fit(rows)
+        return [list(r[0]) for r in model.transform(rows).orderBy("row_id").select(MF.as_array(column)).collect()]
+
+    plain = scaled("none", "features_raw")
+    assert MF.NUMERIC_FEATURES == ["hour", "day_of_week", "month", "year", "latitude", "longitude"]
+    assert plain[1] == [10, 3, 1, 2020, 37.0, -122.5, 1, 0]
+    assert plain[2] == [20, 5, 1, 2022, 38.0, -123.0, 0, 1]
+    standard = scaled("standard", "features")
+    # The sample deviations of 0, 10, 20 and of 1, 3, 5 are 10 and 2; a constant column becomes 0.
+    assert standard[2][:3] == pytest.approx([2.0, 2.5, 0.0])
+    assert standard[1][:2] == pytest.approx([1.0, 1.5])
+    limits = scaled("minmax", "features")
+    assert [row[0] for row in limits] == pytest.approx([0, 0.5, 1])
+    assert [row[5] for row in limits] == pytest.approx([1, 0.5, 0])

@@ -86,3 +86,9 @@ def test_exchange_round_trip(spark):
 def test_lenient_timestamp_odd_text_gives_null(spark):
     odd = ["2024/01/01 ab:00:00 PM", "x/y/z a:b:c PM", "2024/01/01", "2024/01/01 12:61:00 PM", "///  ::"]
     assert one_col(spark, odd, P.lenient_timestamp) == [None] * len(odd)
+
+
+def test_strict_parsers_reject_other_notations(spark):
+    assert one_col(spark, ["37.5", "-1e2", ".5", "37.5d", "37.5f", "0x1p5", "NaN", "1_0"], P.strict_double) == [37.5, -100.0, 0.5] + [None] * 5
+    assert one_col(spark, ["09:15", "09:15\n", "24:00"], P.strict_time) == ["09:15", None, None]
+    assert one_col(spark, ["2024/01/02", "2024/01/02\n"], P.strict_date) == [dt.date(2024, 1, 2), None]

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -38,13 +40,17 @@ def test_incremental_merge_keeps_existing_and_reruns_cleanly(spark, data_dir, sc
     table = "t_merge.archive"
     spark.sql("CREATE DATABASE IF NOT EXISTS t_merge")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    first = loading.merge_new_incidents(spark, base, feed, table, f"{scratch}/v", "1")
+    loading.start_archive(spark, base, table, scratch)
+    first = loading.merge_new_incidents(spark, feed, table, scratch, "first")
     n1 = first.count()
     assert first.select("row_id").distinct().count() == n1
     kept = first.join(base.select("row_id", F.col("resolution").alias("old")), "row_id")
     assert kept.where(~F.col("resolution").eqNullSafe(F.col("old"))).count() == 0
-    second = loading.merge_new_incidents(spark, spark.table(table), feed, table, f"{scratch}/v", "2")
+    assert n1 > base.count()
+    assert spark.read.parquet(f"{scratch}/quarantine/first").count() > 0
+    second = loading.merge_new_incidents(spark, feed, table, scratch, "second")
     assert second.count() == n1
+    assert [r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["delivery=base", "delivery=first"]
 
 
 def test_record_run_metrics_commit_is_repeatable(spark, data_dir):
@@ -67,3 +73,31 @@ def test_full_run_continues_past_a_failed_stage(spark, data_dir, monkeypatch):
     monkeypatch.setattr(stages, "STAGES", [("ingest", broken), ("report", stages._report_stage)])
     rows = {r.stage: r.status for r in stages.full_run(spark, tables(data_dir)).collect()}
     assert rows == {"ingest": "failed", "report": "succeeded"}
+
+
+def test_chart_series_sums_the_published_results(spark, data_dir):
+    d = tables(data_dir)
+    rows = reporting.chart_series(spark, d).collect()
+    assert len({(r.chart, r.x, r.series) for r in rows}) == len(rows)
+    assert {r.chart for r in rows} == {*reporting.CHARTS, "ml_metrics"}
+    operators = dict(analysis.INSIGHTS)
+    for chart in ("insight3_by_day_of_week", "insight4_by_district", "insight5_monthly_trend", "insight8_hour_day_heatmap"):
+        total = operators[chart](analysis.clean(spark, d)).agg(F.sum("incident_count")).first()[0]
+        assert sum(r.value for r in rows if r.chart == chart) == total > 0
+
+
+def test_managed_tables_survive_a_new_catalog(spark, data_dir, scratch):
+    """Two applications that share a warehouse folder but no catalog."""
+    script = (
+        "import sys; from pyspark.sql import SparkSession; from blotter.plans import analysis, reporting\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').config('spark.sql.shuffle.partitions', '2')"
+        ".config('spark.sql.warehouse.dir', sys.argv[1]).config('spark.checkpoint.dir', sys.argv[2]).getOrCreate()\n"
+        "analysis.analysis_stage(s, sys.argv[3]).collect(); reporting.publish_results(s, sys.argv[3]).collect()"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for _ in range(2):
+        done = subprocess.run(
+            [sys.executable, "-c", script, f"{scratch}/warehouse", f"{scratch}/shared", tables(data_dir)],
+            env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True,
+        )
+        assert done.returncode == 0, done.stderr[-2000:]

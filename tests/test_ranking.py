@@ -50,3 +50,14 @@ def test_stratified_sample_exact_quota_and_repeatable(spark):
     assert again == sorted(r.row_id for r in got.collect())
     ids = sorted(r.row_id for r in got.where(F.col("label_raw") == "A").collect())
     assert ids != [i for i in range(1, 2001) if i % 10 < 7][:140]
+
+
+def test_ranks_hold_without_shuffle_reuse(spark):
+    rng = random.Random(5)
+    values = rng.sample(range(100_000), 5001)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(6)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert exact_median(df, "v").first()[0] == sorted(values)[2500]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
