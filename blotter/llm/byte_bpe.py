@@ -83,7 +83,7 @@ class PrefixEncoder:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether two tokens may stand side by side in an encoding."""
-        if len(self.fits) > 1_000_000:
+        if len(self.fits) > 300_000:
             self.fits.clear()
         fits = self.fits[left << 32 | right] = self._apart(left, right)
         return fits

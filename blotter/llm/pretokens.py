@@ -24,7 +24,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Entries that a worker keeps before it starts its table anew.
-TABLE_ENTRIES = 400_000
+TABLE_ENTRIES = 250_000
 
 
 @functools.cache
