@@ -74,10 +74,11 @@ def pretokens(piece: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PieceTable:
-    """Token ids by pre-token. ``encode`` gives those of a list of new ones."""
+    """Token ids by pre-token, of about ``entries`` at most. ``encode`` gives those of a list of new ones."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], entries: int | None = None):
         self.encode = encode
+        self.entries = entries
         self.clear()
 
     def clear(self) -> None:
@@ -100,7 +101,7 @@ class PieceTable:
             start, bounds = pretokens(piece)
             begin, end = start[:-1], start[1:]
             keys, first, which = np.unique(span_hashes(_CODES[piece.data], begin, end), return_index=True, return_inverse=True)
-            if len(self.place) > TABLE_ENTRIES:
+            if len(self.place) > (self.entries or TABLE_ENTRIES):
                 self.clear()
             keys = keys.tolist()
             new = [i for i, key in enumerate(keys) if key not in self.place]

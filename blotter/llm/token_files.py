@@ -106,7 +106,7 @@ def _table(path: str) -> PieceTable:
     def encode(pieces: list[bytes]) -> list[list[int]]:
         return [[token.id for token in model.tokenize(piece.decode("latin-1").translate(letters))] for piece in pieces]
 
-    return PieceTable(encode)
+    return PieceTable(encode, entries=600_000)
 
 
 PACKED = "shard int, doc_id bigint, start bigint, n_tokens bigint, data binary"
@@ -147,7 +147,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = shards.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
-    return rows.join(shards, "shard").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", ids("data").alias("ids"))
+    # One short row for each task that wrote; the packed ids stay where they are.
+    return rows.join(F.broadcast(shards), "shard").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", ids("data").alias("ids"))
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
