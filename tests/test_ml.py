@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from blotter.ml import features as MF
@@ -85,6 +86,26 @@ def test_small_grid_tunes_saves_and_reloads(spark, scratch, family, grid):
     assert a == b
 
 
+@pytest.mark.parametrize("family,grid", [
+    ("random_forest", {"numTrees": [3, 5], "maxDepth": [2], "maxBins": [8]}),
+    ("linear_svc", {"regParam": [0.1], "maxIter": [2, 60, 80], "tol": [1e-2]}),
+    ("naive_bayes", {"smoothing": [0.5, 1.5]}),
+])
+def test_search_scores_equal_those_of_separate_pipelines(spark, family, grid):
+    rows = feature_rows(spark).coalesce(1).persist()
+    pipeline, tuned = TR.family_pipeline(family)
+    builder = ParamGridBuilder()
+    for name, values in grid.items():
+        builder = builder.addGrid(tuned.getParam(name), values)
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=builder.build(), evaluator=TR.weighted_f1_evaluator(),
+                        numFolds=2, foldCol="fold", parallelism=2)
+    model = cv.fit(MF.with_folds(rows, 2))
+    expected = {tuple(sorted((p.name, v) for p, v in point.items())): score
+                for point, score in zip(model.getEstimatorParamMaps(), model.avgMetrics)}
+    got = {tuple(sorted(point.items())): score for point, score in TR.search_grid(rows, family, grid, folds=2, parallelism=2)}
+    assert got == pytest.approx(expected)
+
+
 def test_tuned_models_are_stored_and_reused(spark, data_dir):
     import os
 
