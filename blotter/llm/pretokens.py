@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,14 @@ def pretokens(piece: Slice) -> tuple[np.ndarray, np.ndarray]:
     return np.append(start, len(data)), np.searchsorted(start, offsets)
 
 
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``at`` on, in a larger copy if they don't fit."""
+    if at + len(values) > len(array):
+        array = np.concatenate([array, np.zeros(max(len(array), len(values)), array.dtype)])
+    array[at : at + len(values)] = values
+    return array
+
+
 class PieceTable:
     """Token ids by pre-token, of about ``entries`` at most. ``encode`` gives those of a list of new ones."""
 
@@ -84,16 +93,15 @@ class PieceTable:
     def clear(self) -> None:
         self.place: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
-        self.ends = [0]
+        self.ends = np.zeros(1 << 16, np.int64)  # those of entry i begin at ends[i] and end before ends[i + 1]
 
     def add(self, hashes: list[int], pieces: list[bytes]) -> None:
-        for key, ids in zip(hashes, self.encode(pieces), strict=True):
-            begin, end = self.ends[-1], self.ends[-1] + len(ids)
-            while end > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[begin:end] = ids
-            self.place[key] = len(self.ends) - 1
-            self.ends.append(end)
+        encoded = self.encode(pieces)
+        known = len(self.place)
+        ends = self.ends[known] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.ends = _put(self.ends, known + 1, ends)
+        self.ids = _put(self.ids, self.ends[known], np.fromiter(chain.from_iterable(encoded), np.int32))
+        self.place.update(zip(hashes, range(known, known + len(hashes)), strict=True))
 
     def column(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of rows: all their token ids, and how many each row has."""
@@ -108,8 +116,7 @@ class PieceTable:
             data = piece.data.tobytes()
             self.add([keys[i] for i in new], [data[begin[first[i]] : end[first[i]]] for i in new])
             place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))
-            ends = np.array(self.ends)
-            low, size = ends[place][which], (ends[place + 1] - ends[place])[which] if len(keys) else np.zeros(0, np.int64)
+            low, size = self.ends[place][which], (self.ends[place + 1] - self.ends[place])[which]
             total = np.zeros(len(size) + 1, np.int64)
             np.cumsum(size, out=total[1:])
             yield self.ids[np.repeat(low - total[:-1], size) + np.arange(total[-1])], np.diff(total[bounds])

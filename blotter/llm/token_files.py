@@ -16,6 +16,7 @@ import functools
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +57,15 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     for width in np.unique(bits).tolist():
         which = np.flatnonzero(bits == width)
         part = values[which]
-        large = part >> np.uint32(width) if width < 32 else np.zeros_like(part)
-        kept = np.where(large > 0, 0, part)
-        packed = np.packbits(((kept[:, :, None] >> np.arange(width, dtype=np.uint32)) & 1).astype(np.uint8).reshape(len(which), -1), axis=1, bitorder="little")
-        for b, data, row, more in zip(which.tolist(), packed, part, large.any(axis=1).tolist(), strict=True):
-            places = np.flatnonzero(row >> np.uint32(width)) if more else ()
-            tail = places.astype(np.uint8).tobytes() + row[places].astype("<u4").tobytes() if more else b""
-            blocks[b] = _HEAD.pack(low[b], width, len(places)) + data.tobytes() + tail
+        row, place = np.nonzero(part >> np.uint32(width)) if width < 32 else (np.zeros(0, np.int64),) * 2
+        places, large = place.astype(np.uint8).tobytes(), part[row, place].astype("<u4").tobytes()
+        part[row, place] = 0
+        data = np.packbits(_bits(part, width).reshape(len(which), -1), axis=1, bitorder="little").tobytes()
+        more = np.bincount(row, minlength=len(which))
+        end, step = np.cumsum(more), BLOCK * width // 8
+        for i, (b, least, n, z) in enumerate(zip(which.tolist(), low[which].tolist(), more.tolist(), end.tolist(), strict=True)):
+            head = _HEAD.pack(least, width, n) + data[i * step : (i + 1) * step]
+            blocks[b] = head + places[z - n : z] + large[4 * (z - n) : 4 * z] if n else head
     out = []
     for size, first, end_block in zip(sizes.tolist(), (last - n_blocks).tolist(), last.tolist(), strict=True):
         own = blocks[first:end_block]
@@ -71,24 +74,57 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return out
 
 
+def _bits(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest ``width`` bits of each value, along a new last axis."""
+    return np.unpackbits(values.astype("<u4")[..., None].view(np.uint8), axis=-1, count=width, bitorder="little")
+
+
+def _numbers(held: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The unsigned 32-bit integers that begin at these bytes."""
+    return held[at[:, None] + np.arange(4)].view("<u4")[:, 0]
+
+
+def _runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these sizes, the run of each member and its place there."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
+
+
+def _read_blocks(held: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The blocks that begin at these bytes, one in each row."""
+    low, widths, more = _numbers(held, at), held[at + 4].astype(np.int64), held[at + 5].astype(np.int64)
+    out = np.zeros((len(at), BLOCK), np.uint32)
+    for width in np.unique(widths[widths > 0]).tolist():
+        which = np.flatnonzero(widths == width)
+        data = held[at[which, None] + _HEAD.size + np.arange(BLOCK * width // 8)]
+        bits = np.unpackbits(data, axis=1, bitorder="little").reshape(len(which), BLOCK, width)
+        values = np.zeros((len(which), BLOCK, 4), np.uint8)
+        values[:, :, : -(-width // 8)] = np.packbits(bits, axis=2, bitorder="little")
+        out[which] = values.view("<u4")[:, :, 0]
+    block, nth = _runs(more)
+    tail = (at + _HEAD.size + BLOCK * widths // 8)[block]
+    out[block, held[tail + nth]] = _numbers(held, tail + more[block] + 4 * nth)
+    return out + low[:, None]
+
+
 def unpack(data: bytes, first_block: int = 0, last_block: int | None = None) -> np.ndarray:
     """The ids of a packed run, or of some of its blocks."""
     (size,) = struct.unpack_from("<I", data)
-    n_blocks = -(-size // BLOCK)
-    places = np.frombuffer(data, "<u4", n_blocks, 4).tolist()
-    last_block = n_blocks if last_block is None else min(last_block, n_blocks)
-    out = np.zeros((max(0, last_block - first_block), BLOCK), np.uint32)
-    for row, at in zip(out, places[first_block:last_block], strict=True):
-        low, width, more = _HEAD.unpack_from(data, at)
-        at += _HEAD.size
-        if width:
-            bits = np.unpackbits(np.frombuffer(data, np.uint8, BLOCK * width // 8, at), bitorder="little").reshape(BLOCK, width)
-            row[:] = bits @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
-        if more:
-            at += BLOCK * width // 8
-            row[np.frombuffer(data, np.uint8, more, at)] = np.frombuffer(data, "<u4", more, at + more)
-        row += np.uint32(low)
-    return out.ravel()[: size - first_block * BLOCK]
+    places = np.frombuffer(data, "<u4", -(-size // BLOCK), 4)[first_block:last_block].astype(np.int64)
+    return _read_blocks(np.frombuffer(data, np.uint8), places).ravel()[: max(0, size - first_block * BLOCK)]
+
+
+def unpack_all(packed: list[bytes]) -> list[bytes]:
+    """The ids of many packed runs, each as little-endian unsigned 32-bit integers."""
+    held = np.frombuffer(b"".join(packed), np.uint8)
+    lengths = np.fromiter(map(len, packed), np.int64, len(packed))
+    begin = np.cumsum(lengths) - lengths
+    sizes = _numbers(held, begin).astype(np.int64)
+    run, nth = _runs(-(-sizes // BLOCK))
+    blocks = _read_blocks(held, begin[run] + _numbers(held, begin[run] + 4 + 4 * nth))
+    ids = blocks[np.arange(BLOCK) < (sizes[run] - nth * BLOCK)[:, None]].astype("<u4").tobytes()
+    end = 4 * np.cumsum(sizes)
+    return [ids[a:b] for a, b in zip((end - 4 * sizes).tolist(), end.tolist(), strict=True)]
 
 
 def _letters() -> dict[int, str]:
@@ -141,7 +177,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids(packed: pa.Array) -> pa.Array:
-        return pa.array([unpack(data.as_py()).astype("<u4").tobytes() for data in packed], pa.binary())
+        # A few runs at a time, so that long texts don't add up in memory.
+        return pa.array(chain.from_iterable(unpack_all(packed.slice(i, 64).to_pylist()) for i in range(0, len(packed), 64)), pa.binary())
 
     rows = spark.read.schema(PACKED).parquet(path)
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))

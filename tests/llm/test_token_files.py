@@ -14,6 +14,7 @@ def test_packed_runs_come_back():
     runs = [np.zeros(0, int), np.array([7]), rng.integers(0, 50_257, 1000), np.full(300, 9), np.array([0] * 127 + [2**32 - 1]), rng.integers(0, 2**32, 500)]
     runs.append(np.where(rng.random(5000) < 0.05, 50_000, rng.integers(100, 140, 5000)))
     packed = token_files.pack(np.concatenate(runs).astype(np.uint32), np.array(list(map(len, runs))))
+    assert token_files.unpack_all(packed) == [run.astype("<u4").tobytes() for run in runs]
     for run, data in zip(runs, packed, strict=True):
         assert token_files.unpack(data).tolist() == run.tolist()
         assert token_files.unpack(data, 1, 3).tolist() == run[128:384].tolist()
