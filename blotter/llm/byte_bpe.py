@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import bound_batches
 from blotter.llm.pretokens import PieceTable, pretokens
 from blotter.llm.words import slices
 
@@ -205,6 +206,7 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
 
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Every document with its token ids and their number, in place of columns ``ids`` and ``n_tokens`` if it has them."""
+    bound_batches(documents.sparkSession)
     return documents.withColumn("ids", encode("text", ranks_path)).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import bound_batches
 from blotter.llm.words import ALPHANUMERIC, find_words, slices, span_hashes, windows
 
 WINDOW = 13
@@ -173,6 +174,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     without text are left out, and a null item id is named by an empty string.
     Repeated items and documents each count as given.
     """
+    bound_batches(documents.sparkSession)
     sc = documents.sparkSession.sparkContext
     blocks = [sc.broadcast(index_passages(texts, items, size)) for texts, items in _blocks(benchmark, block_bytes)]
     found = [_search_in(held, size)("text") for held in blocks or [sc.broadcast(None)]]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.llm.batches import bound_batches
 from blotter.llm.words import ALPHANUMERIC, find_words, slices, word_hash
 
 #: Phrases that are always reported, and their labels.
@@ -360,6 +361,7 @@ def find_licenses(texts: pa.Array) -> pa.Array:
 
 def with_licenses(documents: DataFrame) -> DataFrame:
     """Every document with its ``license`` findings."""
+    bound_batches(documents.sparkSession)
     return documents.withColumn("license", find_licenses("text"))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.llm.batches import bound_batches
 from blotter.llm.components import components, stored
 from blotter.llm.words import Slice, find_words, mix, slices, span_hashes, windows
 
@@ -171,6 +172,7 @@ def group_duplicates(
     text without words has no links. A document without an id belongs to the
     class of its text, but only texts that some document with an id has are compared.
     """
+    bound_batches(documents.sparkSession)
     place = _place_in_forest(trees, prefix_length(threshold, trees, target_recall))
     placed = documents.select("doc_id", place("text").alias("at")).select("doc_id", "at.*")
     placed = stored(placed, "forest")

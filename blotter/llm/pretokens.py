@@ -26,6 +26,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Entries that a worker keeps before it starts its table anew.
 TABLE_ENTRIES = 250_000
+#: Bytes of text whose distinct pre-tokens are looked up together.
+SLICE_BYTES = 1 << 20
 
 
 @functools.cache
@@ -105,7 +107,7 @@ class PieceTable:
 
     def column(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of rows: all their token ids, and how many each row has."""
-        for piece in slices(texts):
+        for piece in slices(texts, SLICE_BYTES):
             start, bounds = pretokens(piece)
             begin, end = start[:-1], start[1:]
             keys, first, which = np.unique(span_hashes(_CODES[piece.data], begin, end), return_index=True, return_inverse=True)

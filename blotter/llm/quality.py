@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from blotter.llm.batches import bound_batches
 from blotter.llm.words import _CODES, SPACED, find_words, per_row, slices, span_hashes, windows
 
 MIN_WORDS = 50
@@ -150,6 +151,7 @@ def fit_cutoffs(
     Labels of 1 and 0 count; rows with another or no quality, or without a
     document, don't. A cutoff is null where the rule must not reject anything.
     """
+    bound_batches(documents.sparkSession)
     m = F.col("m")
     known = labels.select(F.col("doc_id").alias("id"), "quality").where("quality in (0, 1)").groupBy("id").agg(F.min("quality").alias("quality"))
     scored = documents.select(F.col("doc_id").alias("id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), measure("text").alias("m"))
@@ -185,6 +187,7 @@ def judge(documents: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Da
     fails for its length; a null stratum is a stratum of its own, and one
     without labels has no cutoffs.
     """
+    bound_batches(documents.sparkSession)
     limits = cutoffs.select(F.col("stratum").alias("quality_stratum"), F.struct(*CUTOFFS).alias("quality_cutoffs"))
     m = F.col("quality_measures")
     found = documents.withColumns({"quality_measures": measure("text"), "quality_stratum": F.coalesce(F.col(stratum).cast("string"), F.lit(""))})

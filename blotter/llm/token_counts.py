@@ -17,6 +17,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import bound_batches
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 LIMIT = 4096
@@ -103,6 +105,7 @@ def count_tokens(text: Column | str, model_path: str) -> Column:
 
 def with_token_counts(documents: DataFrame, model_path: str, limit: int = LIMIT) -> DataFrame:
     """Every document with ``n_bytes``, ``n_tokens`` and whether it exceeds ``limit`` tokens."""
+    bound_batches(documents.sparkSession)
     return documents.withColumns(
         {
             "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -40,7 +40,7 @@ _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _INVERSE)}
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2 ** 64."""
     if len(_powers[base]) < n:
-        factors = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        factors = np.full(max(n, SLICE_BYTES + 1, 2 * len(_powers[base])), base, np.uint64)
         factors[0] = 1
         _powers[base] = np.cumprod(factors)
     return _powers[base][:n]
