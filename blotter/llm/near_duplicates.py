@@ -35,7 +35,7 @@ RECALL = 0.998
 #: Texts in a block of a group.
 BLOCK = 512
 #: Shingles whose presence is compared at once.
-COLUMNS = 8192
+COLUMNS = 2048
 
 
 def recall(similarity: float, trees: int, prefix: int) -> float:
