@@ -1,14 +1,15 @@
 """Quality rules with cutoffs that keep good documents: risk-controlled thresholds.
 
 Each rule rejects a document whose value lies above a cutoff. The cutoffs come
-from labelled documents that no rule was fitted to. Per stratum (the language)
-and rule they are tried from the loosest to the strictest, and one is allowed
-only while an exact binomial test shows that it rejects no more than the stated
-share of good documents. The level of the tests is divided by the number of
-rules and strata, and the permitted share by the number of rules, so that all
-cutoffs hold together with the stated confidence. Among the allowed ones, that
+from labelled documents that no rule was fitted to. Per stratum (the language),
+whole sets of cutoffs are put in order from loose to strict by what they reject
+of the bad documents alone. Then they are tried on the good ones in that order,
+until an exact binomial test no longer shows that all rules of a set together
+reject at most the stated share. As the order doesn't depend on the good
+documents and ends with the first failure, each test may use the whole level of
+its stratum; only the number of strata divides it. Among the allowed sets, that
 which separates bad from good documents best is used. Where too few labels
-exist to prove anything, the rule rejects nothing.
+exist to prove anything, the rules reject nothing.
 """
 
 from __future__ import annotations
@@ -122,21 +123,44 @@ def binomial_tail(n: int, k: int, share: float) -> float:
     return min(1.0, math.exp(top) * sum(math.exp(x - top) for x in log))
 
 
-def choose_cutoff(cutoffs: list[float], good: np.ndarray, bad: np.ndarray, share: float, level: float) -> float | None:
-    """The best cutoff that provably rejects at most ``share`` of good documents.
+def stricter_sets(steps: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Sets of cutoffs, each stricter than the one before, until no more bad documents can be rejected.
 
-    ``good[i]`` and ``bad[i]`` count the labelled documents that cutoff ``i`` is
-    the loosest one to reject; the last entry counts those that none rejects.
+    ``steps`` has a row for each kind of bad document and a column for each rule:
+    the place of the loosest cutoff that rejects it. ``counts`` says how many
+    there are. A set has the place of each rule's cutoff, -1 for none. The rule
+    that rejects the most further documents for each step is tightened next.
     """
-    n, best, chosen = int(good.sum()), 0.0, None
-    for i, cutoff in enumerate(cutoffs):
-        wrong, right = int(good[: i + 1].sum()), int(bad[: i + 1].sum())
+    places = np.full(len(CUTOFFS), -1)
+    while True:
+        left = np.where((steps <= places).any(axis=1), 0, counts)
+        most, tightened, target = 0.0, 0, 0
+        for rule, cutoffs in enumerate(CUTOFFS.values()):
+            caught = np.cumsum(np.bincount(steps[:, rule], weights=left, minlength=len(cutoffs) + 1))
+            for place in range(places[rule] + 1, len(cutoffs)):
+                if caught[place] / (place - places[rule]) > most:
+                    most, tightened, target = caught[place] / (place - places[rule]), rule, place
+        if not most:
+            return
+        while places[tightened] < target:
+            places[tightened] += 1
+            yield places.copy()
+
+
+def choose_cutoffs(good: tuple[np.ndarray, np.ndarray], bad: tuple[np.ndarray, np.ndarray], share: float, level: float) -> dict[str, float | None]:
+    """The best set of cutoffs that provably rejects at most ``share`` of good documents.
+
+    ``good`` and ``bad`` are steps and counts as in ``stricter_sets``.
+    """
+    n, n_bad, best, chosen = int(good[1].sum()), int(bad[1].sum()), 0.0, np.full(len(CUTOFFS), -1)
+    for places in stricter_sets(*bad):
+        wrong, right = (int(counts[(steps <= places).any(axis=1)].sum()) for steps, counts in (good, bad))
         if not n or wrong > share * n or binomial_tail(n, wrong, share) > level:
             break
-        gain = right / max(1, bad.sum()) - wrong / n
+        gain = right / n_bad - wrong / n
         if gain > best:
-            best, chosen = gain, cutoff
-    return chosen
+            best, chosen = gain, places
+    return {rule: cutoffs[place] if place >= 0 else None for (rule, cutoffs), place in zip(CUTOFFS.items(), chosen.tolist(), strict=True)}
 
 
 def fit_cutoffs(
@@ -156,25 +180,15 @@ def fit_cutoffs(
     known = labels.select(F.col("doc_id").alias("id"), "quality").where("quality in (0, 1)").groupBy("id").agg(F.min("quality").alias("quality"))
     scored = documents.select(F.col("doc_id").alias("id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), measure("text").alias("m"))
     scored = scored.where(~base_failed(m)).join(known, "id")
-    steps = F.array(
-        *[
-            F.struct(F.lit(rule).alias("rule"), sum((value <= cutoff).cast("int") for cutoff in CUTOFFS[rule]).alias("step"))
-            for rule, value in rule_values(m).items()
-        ]
-    )
-    counts = scored.select("stratum", "quality", F.inline(steps)).groupBy("stratum", "rule", "quality", "step").count()
+    steps = [sum((value <= cutoff).cast("int") for cutoff in CUTOFFS[rule]).alias(rule) for rule, value in rule_values(m).items()]
+    counts = scored.select("stratum", "quality", *steps).groupBy("stratum", "quality", *CUTOFFS).count()
     counts = counts.withColumn("n_strata", F.size(F.collect_set("stratum").over(Window.partitionBy(F.lit(1)))))
     columns = ["stratum", *CUTOFFS]
 
     def choose(found: pd.DataFrame) -> pd.DataFrame:
-        chosen: dict[str, object] = {"stratum": found["stratum"].iloc[0]}
-        level = (1 - confidence) / len(CUTOFFS) / int(found["n_strata"].iloc[0])
-        for rule, cutoffs in CUTOFFS.items():
-            good, bad = (
-                np.bincount(part["step"], weights=part["count"], minlength=len(cutoffs) + 1)
-                for part in (found[(found["rule"] == rule) & (found["quality"] == quality)] for quality in (1, 0))
-            )
-            chosen[rule] = choose_cutoff(cutoffs, good, bad, false_rejection / len(CUTOFFS), level)
+        good, bad = ((part[list(CUTOFFS)].to_numpy(), part["count"].to_numpy()) for part in (found[found["quality"] == quality] for quality in (1, 0)))
+        level = (1 - confidence) / int(found["n_strata"].iloc[0])
+        chosen = {"stratum": found["stratum"].iloc[0], **choose_cutoffs(good, bad, false_rejection, level)}
         return pd.DataFrame([chosen], columns=columns).astype({rule: "float64" for rule in CUTOFFS})
 
     return counts.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{rule} double" for rule in CUTOFFS))

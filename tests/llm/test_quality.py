@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from blotter.llm import quality
@@ -63,6 +64,25 @@ def test_too_few_labels_prove_nothing(spark):
     assert quality.judge(documents, quality.fit_cutoffs(documents, labels.limit(0))).where("quality_kept").count() == 20
 
 
+def test_some_hundred_labels_suffice_in_each_of_four_languages(spark):
+    rng = random.Random(4)
+    docs = [(i, prose(rng, symbol="$$" if i % 10 == 0 else ""), ("de", "en", "es", "fr")[i % 4]) for i in range(1120)]
+    documents = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality")
+    kept = quality.judge(documents, quality.fit_cutoffs(documents, labels)).where("quality_kept AND lang IN ('de', 'es')")
+    assert kept.where("doc_id % 10 = 0").count() == 0
+    assert kept.count() == sum(i % 10 > 0 and lang in ("de", "es") for i, _, lang in docs)
+
+
+def test_all_rules_together_keep_to_the_share():
+    # Each rule alone rejects 1.5% of the good documents, and half of the bad ones.
+    none = [len(cutoffs) for cutoffs in quality.CUTOFFS.values()]
+    one, other = [0, *none[1:]], [none[0], 0, *none[2:]]
+    good = np.array([none, one, other]), np.array([9700, 150, 150])
+    chosen = quality.choose_cutoffs(good, (np.array([one, other]), np.array([50, 50])), 0.02, 0.05)
+    assert sum(cutoff is not None for cutoff in chosen.values()) == 1
+
+
 def test_binomial_tail_is_exact():
     assert quality.binomial_tail(3, 1, 0.5) == pytest.approx(0.5)
     assert quality.binomial_tail(10, 0, 0.1) == pytest.approx(0.9**10)
