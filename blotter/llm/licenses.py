@@ -1,8 +1,8 @@
 """Find license notices in texts with ordered signature rules.
 
-A rule has a keyword and a regular expression. The expression is tried only on
-texts that hold the keyword, and sees the words in lower case with one space
-between them. Rules are ordered: of two detections of which one lies within the
+A rule has keywords and a regular expression. All that the expression matches
+holds one of the keywords as a word, so it is tried only on texts with one of
+them. It sees the words in lower case with one space between them. Rules are ordered: of two detections of which one lies within the
 other, the longer stays, and of equal ones that of the earlier rule.
 """
 
@@ -25,21 +25,21 @@ from blotter.llm.words import ALPHANUMERIC, find_words, slices, word_hash
 #: Phrases that are always reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: One rule a line: label, keyword, expression. Versions read as words: "2.0" is "2 0".
+#: One rule a line: label, keywords, expression. Versions read as words: "2.0" is "2 0".
 RULES = r"""
 agpl-1.0 | affero | affero general public licen[cs]e,? (version |v)1( 0)?
 agpl-3.0-or-later | affero | affero general public licen[cs]e .{0,60}(version |v)3( 0)? .{0,40}any later version
 agpl-3.0 | affero | (gnu )?affero general public licen[cs]e( as published by the free software foundation)?( either)? (version |v)3( 0)?
-agpl-3.0 | agpl | (gnu )?agpl ?(version |v)?3( 0)?( only)?
+agpl-3.0 | agpl agpl3 agplv3 agplversion | (gnu )?agpl ?(version |v)?3( 0)?( only)?
 agpl | affero | (gnu )?affero general public licen[cs]e
 agpl | agpl | (gnu )?agpl( licen[cs]ed?)?
-lgpl-2.0 | lesser | (gnu )?(lesser|library) general public licen[cs]e (version |v)2( 0)?\b(?! 1)
+lgpl-2.0 | lesser library | (gnu )?(lesser|library) general public licen[cs]e (version |v)2( 0)?\b(?! 1)
 lgpl-2.1-or-later | lesser | lesser general public licen[cs]e .{0,80}(version |v)2 1 .{0,40}any later version
 lgpl-2.1 | lesser | (gnu )?lesser general public licen[cs]e .{0,60}(version |v)2 1
 lgpl-3.0-or-later | lesser | lesser general public licen[cs]e .{0,80}(version |v)3( 0)? .{0,40}any later version
 lgpl-3.0 | lesser | (gnu )?lesser general public licen[cs]e .{0,60}(version |v)3( 0)?
-lgpl-2.1 | lgpl | (gnu )?lgpl ?(version |v)?2 1
-lgpl-3.0 | lgpl | (gnu )?lgpl ?(version |v)?3( 0)?
+lgpl-2.1 | lgpl lgpl2 lgplv2 lgplversion | (gnu )?lgpl ?(version |v)?2 1
+lgpl-3.0 | lgpl lgpl3 lgplv3 lgplversion | (gnu )?lgpl ?(version |v)?3( 0)?
 lgpl | lesser | (gnu )?lesser general public licen[cs]e
 lgpl | library | gnu library general public licen[cs]e
 lgpl | lgpl | (gnu )?lgpl( licen[cs]ed?)?
@@ -52,7 +52,7 @@ gpl-2.0 | gplv2 | (gnu )?gplv2( only)?
 gpl-3.0 | gplv3 | (gnu )?gplv3( only)?
 gpl-2.0 | gpl | (gnu )?gpl (version |v)?2( 0)?( only)?
 gpl-3.0 | gpl | (gnu )?gpl (version |v)?3( 0)?( only)?
-gpl-classpath | classpath | (gnu )?(general public licen[cs]e|gpl) .{0,20}with .{0,10}classpath exception
+gpl-classpath | exception | (gnu )?(general public licen[cs]e|gpl) .{0,20}with .{0,10}classpath exception
 gpl | gnu | gnu general public licen[cs]e
 gpl | gpl | (released|licen[cs]ed|available|distributed) under (the )?(gnu )?gpl
 gfdl-1.1 | documentation | gnu free documentation licen[cs]e (version |v)1 1
@@ -77,13 +77,13 @@ isc | purpose | permission to use copy modify and or distribute this software fo
 0bsd | 0bsd | 0bsd( licen[cs]e)?
 0bsd | zero | (zero clause|bsd zero clause) bsd licen[cs]e
 bsd-1-clause | bsd | (bsd 1 clause|1 clause bsd) licen[cs]e
-bsd-2-clause | bsd | (bsd 2 clause|(2|two) clause bsd|simplified bsd|freebsd)( licen[cs]e)?
+bsd-2-clause | bsd freebsd | (bsd 2 clause|(2|two) clause bsd|simplified bsd|freebsd)( licen[cs]e)?
 bsd-3-clause | bsd | (bsd 3 clause|(3|three) clause bsd|new bsd|modified bsd|revised bsd)( licen[cs]e)?
 bsd-3-clause | endorse | neither the name of .{1,80} may be used to endorse or promote products
 bsd-4-clause | bsd | (bsd 4 clause|(4|four) clause bsd|original bsd|old bsd)( licen[cs]e)?
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display
 bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
-bsd | bsd | (berkeley software distribution|bsd)( style)? licen[cs]ed?
+bsd | bsd berkeley | (berkeley software distribution|bsd)( style)? licen[cs]ed?
 mpl-1.0 | mozilla | mozilla public licen[cs]e (version |v)?1 0
 mpl-1.1 | mozilla | mozilla public licen[cs]e (version |v)?1 1
 mpl-2.0 | mozilla | (subject to the terms of the )?mozilla public licen[cs]e (version |v)?2( 0)?
@@ -186,7 +186,7 @@ cdla-permissive | data | community data licen[cs]e agreement permissive
 cdla-sharing | data | community data licen[cs]e agreement sharing
 ogl-uk-3.0 | government | open government licen[cs]e (version |v)?3( 0)?
 ogl-uk | government | open government licen[cs]e
-etalab-2.0 | etalab | (etalab )?(licence ouverte|open licence)( (version |v)?2 0)?
+etalab-2.0 | ouverte open | (etalab )?(licence ouverte|open licence)( (version |v)?2 0)?
 ofl-1.1 | sil | sil open font licen[cs]e( (version |v)?1 1)?
 ofl | font | open font licen[cs]e
 bitstream-vera | bitstream | bitstream vera fonts? (copyright|licen[cs]e)
@@ -231,8 +231,8 @@ llama | llama | llama \d?( \d)? ?community licen[cs]e
 proprietary | proprietary | (this (document|software|text) is )?proprietary and confidential
 proprietary | unauthorized | unauthorized (copying|use|reproduction|distribution) .{0,60}(strictly )?prohibited
 proprietary | reproduced | no part of this (publication|book|work|document) may be reproduced
-proprietary | permission | (may not|must not) be (copied|reproduced|distributed) without .{0,30}permission
-non-commercial | commercial | (for )?non ?commercial use only
+proprietary | without | (may not|must not) be (copied|reproduced|distributed) without .{0,30}permission
+non-commercial | commercial noncommercial | (for )?non ?commercial use only
 personal-use | personal | (for )?personal use only
 evaluation | evaluation | for evaluation purposes only
 reserved | droits | tous droits (de reproduction )?réservés
@@ -244,25 +244,32 @@ reserved | reserved | all rights( are)? reserved
 reserved | reserved | some rights reserved
 copyright | copyright | copyright( c)? (19|20)\d\d( (19|20)\d\d)?
 copyright | copyrighted | copyrighted material
-licence-notice | licensed | licen[cs]ed under (the )?([a-z0-9]+ ){1,6}licen[cs]e
-licence-notice | license | (see|read) the (accompanying |enclosed )?licen[cs]e( file)? for (details|more information)
+licence-notice | licensed licenced | licen[cs]ed under (the )?([a-z0-9]+ ){1,6}licen[cs]e
+licence-notice | license licence | (see|read) the (accompanying |enclosed )?licen[cs]e( file)? for (details|more information)
 licence-notice | terms | subject to the( following)? licen[cs]e terms
 """
 
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: frozenset[str]
     pattern: re.Pattern
 
 
 @functools.cache
-def _rules() -> dict[int, list[tuple[int, Rule]]]:
-    """Rules and their places in the order, by the hash of their keyword."""
-    found: dict[int, list[tuple[int, Rule]]] = {}
-    for place, line in enumerate(RULES.strip().splitlines()):
-        label, keyword, pattern = line.split(" | ", 2)
-        found.setdefault(word_hash(keyword), []).append((place, Rule(label, keyword, re.compile(rf"\b(?:{pattern})\b"))))
+def rules() -> list[Rule]:
+    """All rules in their order."""
+    parts = [line.split(" | ", 2) for line in RULES.strip().splitlines()]
+    return [Rule(label, frozenset(keywords.split()), re.compile(rf"\b(?:{pattern})\b")) for label, keywords, pattern in parts]
+
+
+@functools.cache
+def _places() -> dict[int, list[int]]:
+    """Places of the rules in the order, by the hashes of their keywords."""
+    found: dict[int, list[int]] = {}
+    for place, rule in enumerate(rules()):
+        for keyword in rule.keywords:
+            found.setdefault(word_hash(keyword), []).append(place)
     return found
 
 
@@ -302,8 +309,8 @@ def detect(text: str, rules: list[tuple[int, Rule]]) -> list[Detection]:
 
 
 def _scan(texts: pa.Array) -> Iterator[dict]:
-    rules = _rules()
-    keywords = np.array(sorted(rules), np.uint64)
+    places = _places()
+    keywords = np.array(sorted(places), np.uint64)
     for piece in slices(texts):
         words = find_words(piece, ALPHANUMERIC, True)
         rows = [{"n_words": int(n), "n_base": 0, "base": set(), "labels": set(), "matched": 0} for n in np.diff(words.bounds)]
@@ -323,15 +330,16 @@ def _scan(texts: pa.Array) -> Iterator[dict]:
                 row["base"].add(label)
                 row["first_word"] = min(place, row.get("first_word", place))
                 row["last_word"] = max(place, row.get("last_word", place))
-        place = np.minimum(np.searchsorted(keywords, words.hash), len(keywords) - 1)
-        hit = np.flatnonzero(keywords[place] == words.hash)
-        pairs = np.unique(np.stack([row_of[hit], place[hit]]), axis=1) if len(hit) else np.zeros((2, 0), np.int64)
+        plain = find_words(piece, _PLAIN, True)  # quotes and dashes beyond ASCII don't hide a keyword
+        place = np.minimum(np.searchsorted(keywords, plain.hash), len(keywords) - 1)
+        hit = np.flatnonzero(keywords[place] == plain.hash)
+        pairs = np.unique(np.stack([plain.row[hit], place[hit]]), axis=1) if len(hit) else np.zeros((2, 0), np.int64)
         data = piece.data.tobytes().translate(_LOWER)
         for r in np.unique(pairs[0]).tolist():
             own = slice(words.bounds[r], words.bounds[r + 1])
             text = b" ".join([data[a:b] for a, b in zip(words.start[own].tolist(), words.end[own].tolist(), strict=True)]).decode()
-            gated = [rule for k in pairs[1][pairs[0] == r].tolist() for rule in rules[int(keywords[k])]]
-            for found in detect(text, gated):
+            opened = {place for k in pairs[1][pairs[0] == r].tolist() for place in places[int(keywords[k])]}
+            for found in detect(text, [(place, rules()[place]) for place in sorted(opened)]):
                 rows[r]["labels"].add(found.label)
                 rows[r]["matched"] += found.end - found.begin
         for row in rows:
@@ -342,6 +350,7 @@ def _scan(texts: pa.Array) -> Iterator[dict]:
             yield row
 
 
+_PLAIN = ALPHANUMERIC & (np.arange(256) < 128)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FIELDS = {"n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long", "base_labels": "string", "labels": "string", "score": "double"}
 _TYPES = {"long": (T.LongType(), pa.int64()), "string": (T.StringType(), pa.string()), "double": (T.DoubleType(), pa.float64())}

@@ -1,5 +1,7 @@
+import itertools
 import random
 import re
+from re import _parser
 
 from blotter.llm import licenses
 
@@ -44,10 +46,59 @@ def test_rules_and_their_order(spark):
     assert [found[i].labels for i in range(len(texts))] == list(texts.values())
 
 
-def test_rules_are_gated_by_a_word_of_theirs():
-    for gated in licenses._rules().values():
-        for _, rule in gated:
-            assert re.fullmatch(r"[^\W_]+", rule.keyword) and rule.keyword == rule.keyword.lower()
+def test_rules_are_gated_by_words():
+    for rule in licenses.rules():
+        assert rule.keywords
+        for keyword in rule.keywords:
+            assert re.fullmatch(r"[^\W_]+", keyword) and keyword == keyword.lower()
+
+
+def written_out(parsed):
+    """Texts that an expression matches: each alternative, with and without each optional part."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "ANY":
+                parts.append(["x"])
+            case "IN":
+                parts.append([{"RANGE": "a", "CATEGORY": "1"}.get(str(k)) or chr(v) for k, v in value])
+            case "BRANCH":
+                parts.append([text for branch in value[1] for text in written_out(branch)])
+            case "SUBPATTERN":
+                parts.append(written_out(value[3]))
+            case "MAX_REPEAT":
+                least, most, inner = value
+                parts.append([text * n for n in sorted({least, min(most, least + 1)}) for text in written_out(inner)])
+            case "AT" | "ASSERT_NOT":
+                pass
+            case _:
+                raise ValueError(kind)
+    return sorted({"".join(choice) for choice in itertools.product(*parts)})
+
+
+def test_each_alternative_opens_its_rule():
+    closed = []
+    for rule in licenses.rules():
+        texts = written_out(_parser.parse(rule.pattern.pattern))
+        assert any(rule.pattern.fullmatch(text) for text in texts), rule
+        closed += [(rule.label, text) for text in texts if not rule.keywords & set(text.split())]
+    assert closed == []
+
+
+def test_notices_in_one_word_or_in_quotes(spark):
+    texts = {
+        "Released as AGPLv3.": "agpl-3.0",
+        "LGPLv3": "lgpl-3.0",
+        "LGPLv2.1": "lgpl-2.1",
+        "for noncommercial use only": "non-commercial",
+        "the FreeBSD license": "bsd-2-clause",
+        "under the \u201cMIT License\u201d": "mit",
+    }
+    found = scan(spark, list(texts))
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert all(row.score > 0 for row in found.values())
 
 
 def test_detections_within_others_go():
