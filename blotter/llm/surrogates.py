@@ -3,7 +3,9 @@
 Each detected entity is enciphered with a secret key in a way that keeps its
 format: digits become digits, vowels vowels and consonants consonants of the
 same case and script, and punctuation stays. Titles and the last letter of a
-name stay too, and with them the gender that they tell. The cipher is a
+name stay too, and with them the gender that they tell. A name is recognised
+behind a title or a label, and then its words are replaced wherever else they
+stand in the same document, so that all mentions still agree. The cipher is a
 permutation of the strings of one format, so equal entities have equal
 surrogates in all documents and different ones never meet; ``collisions``
 checks that on a corpus. Everything is a SQL expression on one row.
@@ -17,6 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Señora?|Monsieur|Madame|Mme|г-н|г-жа)\.? "
+_LABEL = r"""(?i:name|surname|author|vorname|nachname|autor(?:in|a)?|verfasser(?:in)?|nom|prénom|auteure?|nombre|apellidos?|имя|автор)["']? ?: {0,3}["']?"""
+_INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+_NAME = r"\p{Lu}[\p{L}'’-]+"
+#: A word that may be part of a name, and words that only begin a sentence or a heading beside one.
+_NAME_WORD = r"(?<![\p{L}\p{N}_])\p{Lu}\p{L}+(?![\p{L}\p{N}_])"
+_NO_NAMES = (
+    "The An And But Or If In On At To Of For From With By As Is It He She We You They This That Not No "
+    "Der Die Das Ein Eine Und Oder Aber Im Am Mit Von Zu Für Auf Ist Es Er Sie Wir Ich Nicht "
+    "Le La Les Un Une Des Du De Et Ou Mais En Dans Avec Pour Par Sur Il Elle Nous Vous Je Ce "
+    "El Los Las Una Unos Del Con Por Para Sin Ella Yo No Se Su Que"
+).split()
 #: What counts as an entity, in the order in which the kinds are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
@@ -27,7 +41,7 @@ PATTERNS = {
     "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Señora?|Monsieur|Madame|Mme|г-н|г-жа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}",
+    "name": rf"\b(?:{_LABEL}(?:{_TITLE})?|{_TITLE}){_INITIALS}{_NAME}(?: {_INITIALS}{_NAME}){{0,2}}",
 }
 #: What stays at the beginning and the end of an entity of a kind.
 KEPT = {
@@ -37,7 +51,7 @@ KEPT = {
     "phone": (r"^\+\d{1,3}[ .-]?", "$"),
     "card": (r"^\d", "$"),
     "account": ("^[A-Z]{2}", "$"),
-    "name": (r"^\S+ ", "$"),
+    "name": (rf"^(?:{_LABEL})?(?:{_TITLE})?", "$"),
 }
 #: Characters that stand for one another.
 ALPHABETS = [
@@ -113,6 +127,26 @@ def kind_of(entity: Column) -> Column:
     return F.coalesce(*[F.when(entity.rlike(f"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in PATTERNS.items()])
 
 
+def _replaced(text: Column, pattern: str, use) -> Column:
+    """The text with ``use(match)`` in place of each match."""
+
+    def joined(gap: Column, match: Column) -> Column:
+        return F.concat(gap, F.when(match.isNull(), F.lit("")).otherwise(use(match)))
+
+    return F.array_join(F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), joined), "")
+
+
+def _name_word(word: Column, key: str) -> Column:
+    return F.concat(enciphered(F.regexp_replace(word, ".$", ""), key), F.regexp_extract(word, ".$", 0))
+
+
+def name_words(entities: Column) -> Column:
+    """The different words of the names among the entities, without titles and labels."""
+    names = F.filter(entities, lambda entity: entity.rlike(f"^(?:{PATTERNS['name']})$"))
+    words = F.transform(names, lambda name: F.regexp_extract_all(F.regexp_replace(name, KEPT["name"][0], ""), F.lit(_NAME_WORD), F.lit(0)))
+    return F.array_except(F.flatten(words), F.array(*map(F.lit, _NO_NAMES)))
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement of an entity."""
 
@@ -123,10 +157,7 @@ def surrogate(entity: Column, key: str) -> Column:
         begin, end = F.regexp_extract(entity, first, 0), F.regexp_extract(entity, last, 0)
         middle = F.substr(entity, F.length(begin) + 1, F.length(entity) - F.length(begin) - F.length(end))
         if kind == "name":  # word by word, so that a surname alone is replaced as in the full name
-            words = F.transform(
-                F.split(middle, " "), lambda word: F.concat(enciphered(F.regexp_replace(word, ".$", ""), key), F.regexp_extract(word, ".$", 0))
-            )
-            return F.concat(begin, F.array_join(words, " "))
+            return F.concat(begin, _replaced(middle, r"\p{L}+", lambda word: _name_word(word, key)))
         if kind == "secret":
             middle = F.when(middle.rlike("^[0-9a-f]{16,}$"), enciphered(middle, key, [HEX])).otherwise(enciphered(middle, key))
         else:
@@ -145,14 +176,22 @@ def surrogate(entity: Column, key: str) -> Column:
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in their ``text``, and the number of entities in ``n_entities``.
 
-    A null text stays null and has none.
+    Further mentions of a name, without title or label, are replaced but not
+    counted. A null text stays null and has none.
     """
     found = documents.withColumn("n_entities", F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
 
-    def patched(gap: Column, entity: Column) -> Column:
-        return F.concat(gap, F.when(entity.isNull(), F.lit("")).otherwise(surrogate(entity, key)))
+    def patched(names: Column) -> Column:
+        def mentions(gap: Column) -> Column:
+            changed = _replaced(gap, _NAME_WORD, lambda word: F.when(F.array_contains(names, word), _name_word(word, key)).otherwise(word))
+            return F.when(F.size(names) > 0, changed).otherwise(gap)
+
+        def joined(gap: Column, entity: Column) -> Column:
+            return F.concat(mentions(gap), F.when(entity.isNull(), F.lit("")).otherwise(surrogate(entity, key)))
+
+        return F.array_join(F.zip_with(F.split("text", _ANY), "n_entities", joined), "")
 
-    patched_text = F.array_join(F.zip_with(F.split("text", _ANY), "n_entities", patched), "")
+    patched_text = _let(name_words(F.col("n_entities")), patched)
     return found.withColumn("text", F.when(F.size("n_entities") > 0, patched_text).otherwise(F.col("text"))).withColumn(
         "n_entities", F.when(F.col("n_entities").isNull(), 0).otherwise(F.size("n_entities")).cast("long")
     )
