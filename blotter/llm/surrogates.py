@@ -31,14 +31,23 @@ _NO_NAMES = (
     "Le La Les Un Une Des Du De Et Ou Mais En Dans Avec Pour Par Sur Il Elle Nous Vous Je Ce "
     "El Los Las Una Unos Del Con Por Para Sin Ella Yo No Se Su Que"
 ).split()
+#: Forms of phone numbers. Those of a fixed length come first, so that a number behind them isn't taken for a part.
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}",  # North America and others
+    r"\+33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?\d\d){4}",  # France
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})",
+    r"(?:\+34[ .-]?)?[6-9](?:\d\d[ -]\d{3}[ -]\d{3}|\d\d(?:[ -]\d\d){3}|\d[ -]\d{3}[ -]\d\d[ -]\d\d)",  # Spain
+    r"(?:0[1-9]\d{1,3}|\(0[1-9]\d{1,3}\))(?: ?[/-] ?| )(?:\d{5,8}(?:-\d{1,4})?|\d{3}(?: \d\d){1,3}|\d\d(?: \d\d){2,3})",  # Germany
+    r"\+[1-9](?:[ ./()-]{0,2}\d){7,14}",  # any country
+]
 #: What counts as an entity, in the order in which the kinds are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "secret": r"""\b(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{8,}""",
+    "secret": r"""(?i:password|passwd|token|secret|api[_-]?key)(?:[_-]\w{1,20})?["']?\s{0,3}[=:]\s{0,3}["']?[^\s"']{8,}""",
     "access_key": r"\bA[KS]IA[A-Z0-9]{16}\b",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)",
     "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "name": rf"\b(?:{_LABEL}(?:{_TITLE})?|{_TITLE}){_INITIALS}{_NAME}(?: {_INITIALS}{_NAME}){{0,2}}",
@@ -46,9 +55,9 @@ PATTERNS = {
 #: What stays at the beginning and the end of an entity of a kind.
 KEPT = {
     "email": ("^", r"\.[A-Za-z]+$"),
-    "secret": (r"""^\w+\s*[=:]\s*["']?""", "$"),
+    "secret": (r"""^[\w-]+["']?\s*[=:]\s*["']?""", "$"),
     "access_key": ("^A[KS]IA", "$"),
-    "phone": (r"^\+\d{1,3}[ .-]?", "$"),
+    "phone": (r"^(?:\+\d{1,3}[ .-]?|\(?\d)", "$"),
     "card": (r"^\d", "$"),
     "account": ("^[A-Z]{2}", "$"),
     "name": (rf"^(?:{_LABEL})?(?:{_TITLE})?", "$"),
