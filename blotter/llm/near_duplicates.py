@@ -36,6 +36,8 @@ RECALL = 0.998
 BLOCK = 512
 #: Shingles whose presence is compared at once.
 COLUMNS = 2048
+#: Bits of the filter for documents to compare; as a table it has at most 16 MB.
+FILTER_BITS = 1 << 27
 
 
 def recall(similarity: float, trees: int, prefix: int) -> float:
@@ -161,6 +163,20 @@ def _compare(threshold: float):
     return compare
 
 
+def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others whose key has the same hash.
+
+    The hashes are a bitmap of a fixed size, so it is broadcast however many keys are wanted.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = wanted.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    bits = bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(place)).withColumn("bit", bit).join(F.broadcast(bits), "bucket")
+    return found.where(F.getbit(byte, F.expr("cast(bit % 8 as int)")) == 1).select(*rows.columns)
+
+
 def group_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, target_recall: float = RECALL, block: int = BLOCK
 ) -> DataFrame:
@@ -184,7 +200,9 @@ def group_duplicates(
     near = stored(near.join(texts, near["node"] == texts["content"]).select("content", "doc_id", "copies", "component"), "near")
 
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("n_blocks"))
-    sets = documents.select("doc_id", "text").join(near, "doc_id").withColumn("own", _shingle_sets("text")).where("own.content = content")
+    # As a nondeterministic function it stays behind the join, where only texts to compare are left.
+    sets = _among(documents.select("doc_id", "text"), near, "doc_id").join(near.hint("merge"), "doc_id")
+    sets = sets.withColumn("own", _shingle_sets.asNondeterministic()("text")).where("own.content = content")
     sets = sets.select("content", "copies", "component", "own.shingles").join(blocks, "component")
     own = F.pmod(F.xxhash64("content"), "n_blocks").cast("int")
     sets = sets.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 from blotter.llm.words import find_words, slices, windows
 
 WINDOW = 13
-#: Bytes of text in a group of documents.
+#: Bytes of text in a group of documents, at least.
 GROUP_BYTES = 8 << 20
+#: Bytes of text behind each entry that a group sends, at least.
+ENTRY_BYTES = 1 << 10
+#: Bytes of text that make a document count once more when groups are cut.
+WEIGHT_BYTES = 1 << 12
 
 
 def _pack(ordered: np.ndarray) -> bytes:
@@ -84,14 +88,12 @@ def _keep_first(size: int):
         ids = rows["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         repeated = ids[row] > ids[row[first[which]]] if len(keys) else np.zeros(0, bool)
-        for data in told["edges"]:
-            others = _unpack(data.as_py())
-            begin, end = np.searchsorted(keys[first], others[[0, -1]])
-            distinct = keys[first][begin : end + 1]
-            place = np.minimum(np.searchsorted(others, distinct), len(others) - 1)
-            known = np.zeros(len(first), bool)
-            known[begin : end + 1] = others[place] == distinct
-            repeated |= known[which]
+        if len(told) and len(keys):
+            # Each entry holds sorted edges from a range of its own, so in order of the ranges all are sorted.
+            others = sorted((_unpack(data.as_py()) for data in told["edges"]), key=lambda edges: edges[0])
+            others = np.concatenate(others)
+            place = np.minimum(np.searchsorted(others, keys[first]), len(others) - 1)
+            repeated |= (others[place] == keys[first])[which]
         n_words, n_removed, texts, runs, used = [], [], [], [], 0
         for piece, words, start in parts:
             own = start[repeated[used : used + len(start)]]
@@ -146,11 +148,14 @@ def remove_repeated(documents: DataFrame, size: int = WINDOW, group_bytes: int =
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_groups = math.ceil(total / group_bytes)
+    # Every group sends an entry to every range of edges, so groups grow with the root of the input: entries keep a
+    # useful size, and their number grows no faster than the texts.
+    n_groups = math.ceil(total / max(group_bytes, math.isqrt(total * ENTRY_BYTES)))
     bits = max(0, n_groups - 1).bit_length()
     if n_groups > 1:
         shares = [i / n_groups for i in range(1, n_groups)]
-        limits = rows.agg(F.percentile_approx("id", shares, max(10_000, 10 * n_groups))).first()[0] or []
+        weighed = rows.select(F.explode(F.array_repeat("id", (F.coalesce(F.octet_length("text"), F.lit(0)) / WEIGHT_BYTES).cast("int") + 1)).alias("id"))
+        limits = weighed.agg(F.percentile_approx("id", shares, max(10_000, 10 * n_groups))).first()[0] or []
         splits = [-math.inf, *sorted({float(limit) for limit in limits}), math.inf]
     else:
         splits = [-math.inf, math.inf]
