@@ -26,23 +26,34 @@ OTHER = "Other"
 SEED = 42
 
 
-def bucket_rare(df: DataFrame, column: str, n: int = 10, other: str = OTHER, output: str = "label_raw") -> DataFrame:
-    """Keeps the n most frequent values of ``column`` (ties to the smaller value) and relabels the rest.
+def most_frequent(df: DataFrame, column: str, n: int = 10) -> DataFrame:
+    """The n most frequent values of ``column`` (ties to the smaller value): a partial-aggregated count cut to n rows."""
+    return top_k(df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")), "_n", column, n).select(column)
 
-    The top list is a partial-aggregated count cut to n rows, so broadcasting
-    it is bounded by n.  A real value spelled like ``other`` merges with the bucket.
+
+def bucket_rare(
+    df: DataFrame, column: str, n: int = 10, other: str = OTHER, output: str = "label_raw", kept: DataFrame | None = None
+) -> DataFrame:
+    """Keeps the n most frequent values of ``column``, or those in ``kept``, and relabels the rest.
+
+    The list has n rows, so broadcasting it is bounded by n.  A real value
+    spelled like ``other`` merges with the bucket.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    top = top_k(counts, "_n", column, n).select(column, F.col(column).alias("_top"))
+    top = (most_frequent(df, column, n) if kept is None else kept).select(column, F.col(column).alias("_top"))
     joined = df.join(F.broadcast(top), column, "left")
     return joined.withColumn(output, F.coalesce(F.col("_top"), F.lit(other))).drop("_top")
 
 
-def ml_features(clean: DataFrame, top_n: int = 10, other: str = OTHER) -> DataFrame:
-    """One row per clean, timestamped incident with hour, weekday (Sunday 1), month,
-    stored year, position, filled district, and the category bucketed into the
-    ``top_n`` most frequent plus ``other``."""
-    rows = clean.where(F.col("incident_datetime").isNotNull()).select(
+FEATURE_COLUMNS = ["row_id", "incident_category", "hour", "day_of_week", "month", "year",
+                   "latitude", "longitude", "police_district"]
+
+
+def time_and_place(clean: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Hour, weekday (Sunday 1), month, stored year, position and filled district of each timestamped incident.
+
+    ``carry`` names further columns to keep.
+    """
+    return clean.where(F.col("incident_datetime").isNotNull()).select(
         "row_id", "incident_category",
         F.hour("incident_datetime").cast("int").alias("hour"),
         F.dayofweek("incident_datetime").cast("int").alias("day_of_week"),
@@ -50,11 +61,14 @@ def ml_features(clean: DataFrame, top_n: int = 10, other: str = OTHER) -> DataFr
         F.col("incident_year").cast("int").alias("year"),
         "latitude", "longitude",
         fill_unknown("police_district").alias("police_district"),
+        *(carry or []),
     )
-    return bucket_rare(rows, "incident_category", top_n, other).select(
-        "row_id", "incident_category", "hour", "day_of_week", "month", "year",
-        "latitude", "longitude", "police_district", "label_raw",
-    )
+
+
+def ml_features(clean: DataFrame, top_n: int = 10, other: str = OTHER) -> DataFrame:
+    """One row per clean, timestamped incident with its time and place features and the
+    category bucketed into the ``top_n`` most frequent plus ``other``."""
+    return bucket_rare(time_and_place(clean), "incident_category", top_n, other).select(*FEATURE_COLUMNS, "label_raw")
 
 
 def label_distribution(features: DataFrame) -> DataFrame:
@@ -114,6 +128,8 @@ class ClampUnitInterval(Transformer, HasInputCol, HasOutputCol, DefaultParamsRea
 def preparation_stages(scaling: str = "standard") -> list:
     """District index, one-hot district, label index, assembled vector, then scaling.
 
+    With ``scaling="indexes"`` only the first three, which accept rows without a usable position.
+
     ``handleInvalid="keep"`` gives unseen districts one shared index, which the
     one-hot encoder's dropped last slot turns into all zeros.
     """
@@ -126,6 +142,8 @@ def preparation_stages(scaling: str = "standard") -> list:
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "district_vec"], outputCol="features_raw",
                         handleInvalid="skip"),
     ]
+    if scaling == "indexes":
+        return stages[:3]
     if scaling == "standard":
         stages.append(StandardScaler(inputCol="features_raw", outputCol="features", withStd=True, withMean=False))
     elif scaling == "minmax":

@@ -9,15 +9,21 @@ applications, for as long as the input files are unchanged.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.labels import decode_index
+from blotter.functions.labels import decode_index, fill_unknown
 from blotter.ml import features as MF
+from blotter.ml import store
 from blotter.ml import training as TR
+from blotter.ml.boosting import fit_boosted_trees
 from blotter.operators import predictions as P
+from blotter.operators.ingest import ingest
 from blotter.plans.analysis import clean
 from blotter.schemas import METRICS_DOCUMENT_SCHEMA
 from blotter.session import scratch_path, shared_dir, use_utc
@@ -106,15 +112,15 @@ def _prepared(spark: SparkSession, tables_dir: str, scaling: str) -> DataFrame:
 
 
 def district_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir, "none").select("row_id", "police_district", "district_idx")
+    return _prepared(spark, tables_dir, "indexes").select("row_id", "police_district", "district_idx")
 
 
 def district_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir, "none").select("row_id", MF.as_array("district_vec"))
+    return _prepared(spark, tables_dir, "indexes").select("row_id", MF.as_array("district_vec"))
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir, "none").select("row_id", "label_raw", "label")
+    return _prepared(spark, tables_dir, "indexes").select("row_id", "label_raw", "label")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,13 +163,104 @@ def naive_bayes_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return naive_bayes_parameters(rows.select("label", MF.as_array("features")), 1.5)
 
 
+def model_root(spark: SparkSession) -> str:
+    """The folder of the model store."""
+    return f"{shared_dir(spark)}/blotter/models"
+
+
+def _made_from(spark: SparkSession, tables_dir: str) -> str:
+    return input_fingerprint(spark, [f"{tables_dir.rstrip('/')}/incident_archive.parquet"])
+
+
+def _publish(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:
+    """Make a model current in the store, with a digest of its input and the categories it tells apart."""
+    top = MF.most_frequent(MF.time_and_place(clean(spark, tables_dir)), "incident_category", TOP_N)
+    facts = {"archive": _made_from(spark, tables_dir), "categories": sorted(row[0] for row in top.collect())}
+    return store.save_version(spark, model_root(spark), name, model, facts)
+
+
 def _trained(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
     t = tuned(spark, tables_dir, families=[family])
     model = t.best_model(family)
-    TR.save_model(model, scratch_path(spark, f"model_{family}"))
+    _publish(spark, tables_dir, family, model)
     return TR.decoded_predictions(model, t.test)
 
 
+def classify(spark: SparkSession, incidents: DataFrame, version: str, categories: list[str]) -> DataFrame:
+    """Score typed incidents with a stored model; those without time or position are left out.
+
+    ``actual_category`` is the incident's own category if it is one of ``categories``, else ``Other``.
+    """
+    rows = MF.time_and_place(incidents.where("latitude is not null and longitude is not null"))
+    kept = spark.createDataFrame([(name,) for name in categories], "incident_category string")
+    return TR.decoded_predictions(store.load_version(version), MF.bucket_rare(rows, "incident_category", kept=kept))
+
+
+def classify_new_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the category of delivered incidents that the archive doesn't have, with the stored forest.
+
+    The forest is trained first if the store has none that was fitted on this archive.
+    """
+    def find():
+        return store.current_version(spark, model_root(spark), "random_forest", archive=_made_from(spark, tables_dir))
+
+    if find() is None:
+        train_random_forest(spark, tables_dir)
+    version, facts = find()
+    known = files.read_table(spark, tables_dir, "incident_archive").select("row_id")
+    new = ingest(files.read_table(spark, tables_dir, "incident_feed")).join(known, "row_id", "left_anti")
+    return classify(spark, new, version, facts["categories"])
+
+
+def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-weighted boosted trees with neighbourhood and latitude by hour as further features, on held-out rows."""
+    rows = MF.time_and_place(clean(spark, tables_dir), carry=[fill_unknown("analysis_neighborhood").alias("analysis_neighborhood")])
+    rows = MF.train_test_split(MF.bucket_rare(rows, "incident_category", TOP_N), TRAIN_RATIO)
+    rows = rows.withColumn("latitude_hour", F.col("latitude") * F.col("hour"))
+    model = fit_boosted_trees(rows.where("is_train"))
+    _publish(spark, tables_dir, "boosted_trees", model)
+    labels = F.array(*map(F.lit, model.stages[1].labels))
+    return model.transform(rows.where("not is_train")).select(
+        "row_id", F.col("label_raw").alias("actual_category"), decode_index(labels, "prediction").alias("predicted_category"))
+
+
+#: The forest that every year of a backtest is scored with.
+BACKTEST_FOREST = {"numTrees": 200, "maxDepth": 15}
+
+
+def backtest(spark: SparkSession, rows: DataFrame, forest: dict = BACKTEST_FOREST, parallelism: int | None = None) -> DataFrame:
+    """Score each year of ``rows`` but the first with a forest that knows the years before it alone.
+
+    The categories told apart are the most frequent ones of those earlier years.
+    """
+    years = [row.year for row in rows.select("year").distinct().orderBy("year").collect()]
+
+    @inheritable_thread_target(spark)
+    def score(year: int) -> DataFrame:
+        earlier = rows.where(F.col("year") < year)
+        kept = [(row[0],) for row in MF.most_frequent(earlier, "incident_category", TOP_N).collect()]
+        kept = spark.createDataFrame(kept, "incident_category string")
+        model = TR.fit_point(MF.bucket_rare(earlier, "incident_category", kept=kept), "random_forest", forest)
+        scored = TR.decoded_predictions(model, MF.bucket_rare(rows.where(F.col("year") == year), "incident_category", kept=kept))
+        return scored.select("row_id", F.lit(year).alias("year"), "actual_category", "predicted_category")
+
+    with ThreadPool(parallelism or TR.grid_parallelism(spark, "random_forest")) as pool:
+        scored = pool.map(score, years[1:], chunksize=1)
+    return reduce(DataFrame.union, scored, spark.createDataFrame([], "row_id long, year int, actual_category string, predicted_category string"))
+
+
+def backtest_classifier(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Backtest over the years of the archive; accuracy and weighted F1 of each year are saved beside the rows."""
+    out = out or scratch_path(spark, "backtest")
+    rows = MF.time_and_place(clean(spark, tables_dir)).persist()
+    backtest(spark, rows).write.parquet(f"{out}/predictions")
+    rows.unpersist()
+    scored = spark.read.parquet(f"{out}/predictions")
+    named = scored.select("year", F.col("actual_category").alias("label"), F.col("predicted_category").alias("prediction"))
+    files.write_result_csv(P.evaluate(named, ["year"]).orderBy("year"), f"{out}/scores")
+    return scored
+
+
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trained(spark, tables_dir, "random_forest")
 

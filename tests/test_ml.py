@@ -1,14 +1,19 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from blotter.ml import features as MF
+from blotter.ml import forests, margins, store
 from blotter.ml import training as TR
+from blotter.ml.boosting import class_weights, fit_boosted_trees
+from blotter.plans import modeling
 from blotter.plans.modeling import naive_bayes_parameters
 
 FEATURE_SCHEMA = ("row_id bigint, incident_category string, hour int, day_of_week int, month int, year int, "
@@ -87,18 +92,17 @@ def test_small_grid_tunes_saves_and_reloads(spark, scratch, family, grid):
 
 
 @pytest.mark.parametrize("family,grid", [
-    ("random_forest", {"numTrees": [3, 5], "maxDepth": [2], "maxBins": [8]}),
-    ("linear_svc", {"regParam": [0.1], "maxIter": [2, 60, 80], "tol": [1e-2]}),
+    ("random_forest", {"numTrees": [5], "maxDepth": [2], "maxBins": [8]}),
     ("naive_bayes", {"smoothing": [0.5, 1.5]}),
 ])
 def test_search_scores_equal_those_of_separate_pipelines(spark, family, grid):
     rows = feature_rows(spark).coalesce(1).persist()
-    pipeline, tuned = TR.family_pipeline(family)
+    estimator = tuned = TR.classifier(family)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(tuned.getParam(name), values)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=builder.build(), evaluator=TR.weighted_f1_evaluator(),
-                        numFolds=2, foldCol="fold", parallelism=2)
+    cv = CrossValidator(estimator=Pipeline(stages=[*MF.preparation_stages(TR.scaling_of(family)), estimator]), estimatorParamMaps=builder.build(),
+                        evaluator=TR.weighted_f1_evaluator(), numFolds=2, foldCol="fold", parallelism=2)
     model = cv.fit(MF.with_folds(rows, 2))
     expected = {tuple(sorted((p.name, v) for p, v in point.items())): score
                 for point, score in zip(model.getEstimatorParamMaps(), model.avgMetrics)}
@@ -106,11 +110,107 @@ def test_search_scores_equal_those_of_separate_pipelines(spark, family, grid):
     assert got == pytest.approx(expected)
 
 
+def test_linear_search_scores_equal_those_of_separate_fits(spark):
+    rows = feature_rows(spark).coalesce(1).persist()
+    grid = {"regParam": [0.1], "maxIter": [3, 20], "tol": [1e-3]}
+    folded = MF.with_folds(rows, 2)
+    for point, score in TR.search_grid(rows, "linear_svc", grid, folds=2):
+        own = [TR.weighted_f1_evaluator().evaluate(TR.fit_point(folded.where(f"fold != {fold}"), "linear_svc", point).transform(folded.where(f"fold = {fold}")))
+               for fold in range(2)]
+        assert score == pytest.approx(sum(own) / 2)
+
+
+def test_linear_machines_agree_with_separate_fits(spark):
+    generator = np.random.default_rng(3)
+    x = generator.normal(size=(600, 3)) * [1, 5, 0.1] + [100, 0, 3]
+    label = np.argmax((x - [100, 0, 3]) / [1, 5, 0.1] + generator.normal(size=x.shape) / 2, axis=1)
+    rows = spark.createDataFrame([(float(c), Vectors.dense(v)) for c, v in zip(label, x.tolist())], ["label", "features"])
+    rows = rows.coalesce(1).persist()
+    regularisation = 0.1
+    ours = margins.fit_point(rows, 3, {"regParam": regularisation, "maxIter": 100, "tol": 1e-5})
+    theirs = []
+
+    def loss(weights, intercept, c):  # what both minimise
+        side = np.where(label == c, 1, -1)
+        return np.maximum(0, 1 - side * (x @ weights + intercept)).mean() + regularisation / 2 * ((weights * x.std(0, ddof=1)) ** 2).sum()
+
+    for c, (*weights, intercept) in enumerate(ours.getOrDefault(ours.machines)):
+        own = LinearSVC(regParam=regularisation, maxIter=200, tol=1e-8).fit(rows.withColumn("label", (F.col("label") == c).cast("double")))
+        theirs.append([*own.coefficients, own.intercept])
+        assert loss(np.array(weights), intercept, c) <= loss(own.coefficients.toArray(), own.intercept, c) + 1e-4
+    theirs = np.array(theirs)
+    predicted = np.array([row.prediction for row in ours.transform(rows).collect()])
+    assert (predicted == (x @ theirs[:, :-1].T + theirs[:, -1]).argmax(1)).mean() > 0.97
+
+
+def test_smaller_forests_are_read_off_the_largest(spark):
+    generator = np.random.default_rng(5)
+    x = generator.normal(size=(300, 4))
+    label = (x[:, 0] > 0).astype(int) + (x[:, 1] > 0.5)
+    rows = spark.createDataFrame([(float(c), Vectors.dense(v)) for c, v in zip(label.tolist(), x.tolist())], ["label", "features"])
+    model = RandomForestClassifier(numTrees=6, maxDepth=5, seed=1).fit(rows)
+    nodes = forests.read_nodes(spark, model)
+
+    def walk(tree, row, depth):  # plain recursion: class shares where the row ends
+        def down(at, level):
+            if level == depth or nodes.left[at] == at:
+                return at
+            return down(nodes.left[at] if row[nodes.feature[at]] <= nodes.threshold[at] else nodes.right[at], level + 1)
+
+        return down(nodes.roots[tree], 0)
+
+    got = forests.nested_votes(nodes, forests.cut(nodes, 5), 5, [2, 6], x)
+    assert got[1].tolist() == [int(row.prediction) for row in model.transform(rows).collect()]
+    first_two = sum(np.array([row.probability.toArray() for row in tree.transform(rows).collect()]) for tree in model.trees[:2])
+    assert got[0].tolist() == first_two.argmax(1).tolist()
+    one = forests.nested_votes(nodes, forests.cut(nodes, 2), 2, [1], x)[0]
+    assert one.tolist() == [int(nodes.share[walk(0, row, 2)].argmax()) for row in x]
+
+
+def test_model_store_keeps_versions_and_finds_the_newest_that_fits(spark, scratch):
+    rows = feature_rows(spark)
+    assert store.current_version(spark, scratch, "bayes") is None
+    first = TR.fit_point(rows, "naive_bayes", {"smoothing": 1.0})
+    old = store.save_version(spark, scratch, "bayes", first, {"archive": "a"})
+    new = store.save_version(spark, scratch, "bayes", TR.fit_point(rows, "naive_bayes", {"smoothing": 9.0}), {"archive": "b"})
+    first.write().save(f"{scratch}/bayes/99999999-unfinished/model")  # without facts: never used
+    assert store.current_version(spark, scratch, "bayes") == (new, {"archive": "b"})
+    assert store.current_version(spark, scratch, "bayes", archive="a") == (old, {"archive": "a"})
+    assert store.load_version(new).stages[-1].getSmoothing() == 9.0
+
+
+def test_boosted_trees_find_a_rare_class(spark):
+    rows = [(i, "Rare" if i % 50 == 0 else "Common" if i % 2 else "Usual", i % 24, 1, 1, 2020, 37.7 + (i % 50 == 0) * 0.1, -122.4,
+             "North", "A" if i % 2 else "B", 1.0) for i in range(600)]
+    schema = ("row_id long, label_raw string, hour int, day_of_week int, month int, year int, latitude double, longitude double, "
+              "police_district string, analysis_neighborhood string, latitude_hour double")
+    rows = spark.createDataFrame(rows, schema)
+    model = fit_boosted_trees(rows, trees=3, depth=2)
+    unseen = rows.withColumn("police_district", F.lit("Elsewhere"))
+    names = model.stages[1].labels
+    assert all(names[int(row.prediction)] == row.label_raw for row in model.transform(unseen).collect())
+    weighted = class_weights(rows.select(F.col("label_raw").alias("label"))).groupBy("label").agg(F.sum("weight").alias("w"))
+    assert [row.w for row in weighted.collect()] == pytest.approx([200.0] * 3)
+
+
+def test_backtest_learns_from_earlier_years_alone(spark):
+    # Which category a district has turns round in 2020, so only a model that has seen 2020 can know it.
+    rows = [(i, ("Theft", "Fraud")[(i % 2) ^ (year >= 2020)], 1, 1, 1, year, 37.7, -122.4, ("North", "South")[i % 2])
+            for year in (2018, 2019, 2020) for i in range(1000 * year, 1000 * year + 60)]
+    schema = "row_id long, incident_category string, hour int, day_of_week int, month int, year int, latitude double, longitude double, police_district string"
+    got = modeling.backtest(spark, spark.createDataFrame(rows, schema), {"numTrees": 5, "maxDepth": 3}, parallelism=2)
+    right = {row.year: row.share for row in got.groupBy("year").agg(F.avg((F.col("actual_category") == F.col("predicted_category")).cast("int")).alias("share")).collect()}
+    assert right == {2019: 1.0, 2020: 0.0}
+
+
+def test_indexes_keep_rows_without_a_usable_position(spark):
+    rows = feature_rows(spark, 40).withColumn("latitude", F.when(F.col("row_id") == 3, float("nan")).otherwise(F.col("latitude")))
+    assert Pipeline(stages=MF.preparation_stages("indexes")).fit(rows).transform(rows).count() == 40
+
+
 def test_tuned_models_are_stored_and_reused(spark, data_dir):
     import os
 
-    from blotter.plans import modeling
-
     d = os.path.join(data_dir, "sf0.001")
     grids = {
         "random_forest": {"numTrees": [3], "maxDepth": [2], "maxBins": [8]},
