@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import insights as I
-from blotter.operators import ranking, reports
+from blotter.operators import history, ranking, reports
 from blotter.operators.clean import clean_incidents as clean_table
+from blotter.operators.hotspots import hotspots
 from blotter.schemas import ARCHIVE_SCHEMA, TOP_CATEGORIES_SCHEMA
 from blotter.session import scratch_path, use_utc
 from blotter.sources import catalog, files
@@ -204,3 +205,12 @@ def analysis_stage(
     counts = [(name, write_counted(op(saved), f"{out}/{name}")) for name, op in INSIGHTS]
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
+
+def incident_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per incident of the archive."""
+    return history.incident_cases(files.read_table(spark, tables_dir, "incident_archive"))
+
+
+def incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells of the clean incidents with their Gi* statistic."""
+    return hotspots(clean(spark, tables_dir))

@@ -7,7 +7,6 @@ paths.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import ingest as G
-from blotter.operators import profile
+from blotter.operators import history, profile
 from blotter.operators.clean import readable_times
 from blotter.schemas import ARCHIVE_SCHEMA, TYPED_COLUMNS
 from blotter.session import scratch_path
@@ -56,11 +55,17 @@ def run_ingest(
     """Load delivered lines into the typed table, stored in the exchange form.
 
     ``on_error="fail"`` aborts on the first line that breaks a rule, before
-    anything is written; ``"quarantine"`` writes such lines, with their
-    reasons, to ``quarantine_path``.
+    any result is written; ``"quarantine"`` writes such lines, with their
+    reasons, to ``quarantine_path``.  The feed is parsed once: the checked lines
+    are stored by verdict, and table, quarantine and counts come from there.
     """
-    checked = G.check_feed(feed_df)
-    bad = G.quarantine_rows(checked)
+    spark = feed_df.sparkSession
+    path = scratch_path(spark, "checked")
+    verdict = F.when(~F.col("admitted"), "dropped").when(F.size("reasons") > 0, "quarantined").otherwise("valid")
+    checked = G.check_feed(feed_df).drop("raw").withColumn("verdict", verdict)
+    checked.write.partitionBy("verdict").parquet(path)
+    checked = spark.read.schema(checked.schema).parquet(path)
+    bad = G.quarantine_rows(checked.where("verdict = 'quarantined'"))
     if on_error == "fail":
         first = bad.limit(1).collect()
         if first:
@@ -68,14 +73,15 @@ def run_ingest(
             raise QuarantineError(f"{r.source_file} line {r.source_line}: {', '.join(r.reasons)}")
     if quarantine_path:
         files.write_parquet(bad, quarantine_path)
-    files.write_parquet(G.to_exchange_form(G.first_per_key(G.valid_rows(checked))), table_path)
-    # Input and dropped lines need only the key, category and year columns, so
-    # this count reads just those; the other counts come from the stored files.
-    spark = feed_df.sparkSession
-    a = checked.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(~F.col("admitted")).alias("dropped")).first()
-    quarantined = spark.read.parquet(quarantine_path).count() if quarantine_path else bad.count()
+    files.write_parquet(G.to_exchange_form(G.first_per_key(checked.where("verdict = 'valid'"))), table_path)
+    counts = {row.verdict: row["count"] for row in checked.groupBy("verdict").count().collect()}
     loaded = spark.read.parquet(table_path).count()
-    return LoadReport(int(a["input_rows"]), int(a["dropped"]), int(quarantined), int(loaded))
+    return LoadReport(sum(counts.values()), counts.get("dropped", 0), counts.get("quarantined", 0), loaded)
+
+
+def load_deliveries(spark: SparkSession, folder: str, table_path: str, quarantine_path: str, on_error: str = "quarantine") -> LoadReport:
+    """Load the CSV files of a folder into the typed table, stored in the exchange form."""
+    return run_ingest(files.read_feed_csv(spark, folder), table_path, quarantine_path, on_error)
 
 
 def read_typed(spark: SparkSession, table_path: str) -> DataFrame:
@@ -158,11 +164,15 @@ def resume_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_archive(spark: SparkSession, base: DataFrame, table: str, work_dir: str) -> None:
-    """Create the archive table from its first rows; later deliveries are added as partitions."""
+    """Create the archive table from its first rows; later deliveries are added as partitions.
+
+    Only a table with these first rows is complete: a call that follows one cut off before adding them does so.
+    """
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE_SCHEMA.fields)
-    files.write_parquet(base.select(*ARCHIVE_SCHEMA.names), f"{work_dir}/base")
-    spark.sql(f"CREATE TABLE {table} ({columns}, delivery string) USING parquet PARTITIONED BY (delivery) LOCATION '{work_dir}/table'")
-    spark.sql(f"ALTER TABLE {table} ADD PARTITION (delivery = 'base') LOCATION '{work_dir}/base'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, delivery string) USING parquet PARTITIONED BY (delivery) LOCATION '{work_dir}/table'")
+    if spark.sql(f"SHOW PARTITIONS {table}").where("partition = 'delivery=base'").isEmpty():
+        files.write_parquet(base.select(*ARCHIVE_SCHEMA.names), f"{work_dir}/base")
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (delivery = 'base') LOCATION '{work_dir}/base'")
 
 
 def merge_new_incidents(spark: SparkSession, feed_df: DataFrame, table: str, work_dir: str, delivery: str) -> DataFrame:
@@ -185,15 +195,21 @@ def merge_new_incidents(spark: SparkSession, feed_df: DataFrame, table: str, wor
 
 
 def incremental_merge_feed(spark: SparkSession, tables_dir: str, namespace: str = NAMESPACE) -> DataFrame:
-    """Merge the feed into an archive table of this input, which is created when first needed."""
+    """Merge the feed into an archive table, which is created when these archive files are first seen."""
     catalog.ensure_namespace(spark, namespace)
     work = scratch_path(spark, "archive")
-    table = f"{namespace}.archive_{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
-    if not spark.catalog.tableExists(table):
-        start_archive(spark, files.read_table(spark, tables_dir, "incident_archive"), table, work)
+    archive = f"{tables_dir.rstrip('/')}/incident_archive.parquet"
+    table = f"{namespace}.archive_{files.fingerprint(spark, [archive])}"
+    start_archive(spark, spark.read.parquet(archive), table, work)
     return merge_new_incidents(spark, feed(spark, tables_dir), table, work, work.rpartition("-")[2])
 
 
+def incident_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each archived or delivered row."""
+    valid = G.valid_rows(G.check_feed(feed(spark, tables_dir)))
+    return history.version_history(files.read_table(spark, tables_dir, "incident_archive"), valid)
+
+
 def jdbc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a relational table with the archive rows and extract it back in four key ranges.
 

@@ -44,20 +44,6 @@ def split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MF.train_test_split(features(spark, tables_dir), TRAIN_RATIO)
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (name, size, modification time)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        it = p.getFileSystem(conf).listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
-
-
 def tuned(
     spark: SparkSession, tables_dir: str, grids: dict = TR.FULL_GRIDS, tuning_fraction: float | None = None,
     families: list[str] = TR.FAMILIES,
@@ -70,7 +56,7 @@ def tuned(
     files and the tuning settings, and reused while the input is unchanged.
     """
     source = f"{tables_dir.rstrip('/')}/incident_archive.parquet"
-    settings = f"{input_fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
+    settings = f"{files.fingerprint(spark, [source])}|{sorted(grids.items())!r}|{FOLDS}|{TOP_N}|{TRAIN_RATIO}"
     if tuning_fraction is not None:
         settings += f"|sample {tuning_fraction}"
     digest = hashlib.sha256(settings.encode()).hexdigest()[:24]
@@ -169,7 +155,7 @@ def model_root(spark: SparkSession) -> str:
 
 
 def _made_from(spark: SparkSession, tables_dir: str) -> str:
-    return input_fingerprint(spark, [f"{tables_dir.rstrip('/')}/incident_archive.parquet"])
+    return files.fingerprint(spark, [f"{tables_dir.rstrip('/')}/incident_archive.parquet"])
 
 
 def _publish(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +39,12 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 
     Every column is declared as text, so nothing is inferred or coerced; empty
     fields stay empty text.  ``source_file`` is the file name and
-    ``source_line`` the record's line in delivery order (the header is line 1).
-    A multi-line file is read by one task, so record order within it is the
-    file order.  Pass ``multi_line=False`` for files known to hold no embedded
-    newlines; they are then split across tasks.
+    ``source_line`` the record's number in the file (the header is line 1).
+    A multi-line file is read by one task.  Pass ``multi_line=False`` for files
+    known to hold no embedded newlines; they are then split across tasks.
+
+    Numbers come from the records counted in each split: a first look at the
+    files returns one row per split, and no delivered line is moved or sorted.
     """
     df = (
         spark.read.options(**_CSV_TEXT_OPTIONS)
@@ -50,13 +54,28 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
         .csv(path)
     )
     # The CSV parser reports an unquoted empty field as NULL; the delivered form is empty text.
-    df = (
-        df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_TEXT_SCHEMA.names], "_metadata")
-        .withColumn("source_file", F.col("_metadata.file_name"))
-        .withColumn("_seq", F.monotonically_increasing_id())
+    df = df.select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_TEXT_SCHEMA.names],
+        F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
     )
-    line = F.row_number().over(Window.partitionBy("source_file").orderBy("_seq")) + 1
-    return df.withColumn("source_line", line.cast("bigint")).drop("_seq", "_metadata")
+    splits = df.groupBy("source_file", "_split").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("source_file").orderBy("_split")) - F.col("_n")
+    splits = splits.select(F.col("source_file").alias("_file"), F.col("_split").alias("_at"), (earlier - F.col("_first") + 2).alias("_offset"))
+    numbered = df.join(splits, (F.col("source_file") == F.col("_file")) & (F.col("_split") == F.col("_at")))
+    return numbered.select(*FEED_TEXT_SCHEMA.names, "source_file", (F.col("_seq") + F.col("_offset")).alias("source_line"))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time)."""
+    entries = []
+    for path in paths:
+        fs, p = filesystem(spark, path)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
