@@ -301,9 +301,10 @@ def resolve(found: list[Detection]) -> list[Detection]:
 def detect(text: str, rules: list[tuple[int, Rule]]) -> list[Detection]:
     """What rules find in words joined by single spaces."""
     found = []
+    spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
     for place, rule in rules:
         for match in rule.pattern.finditer(text):
-            begin = text.count(" ", 0, match.start())
+            begin = int(np.searchsorted(spaces, match.start()))
             found.append(Detection(begin, begin + match[0].count(" ") + 1, place, rule.label))
     return resolve(found)
 

@@ -71,6 +71,18 @@ ALPHABETS = [
     "BCDFGHJKLMNPQRSTVWXYZ",
     "àáâäæãåèéêëìíîïòóôöõøœùúûü",
     "ÀÁÂÄÆÃÅÈÉÊËÌÍÎÏÒÓÔÖÕØŒÙÚÛÜ",
+    "ąăāęěėēıįīőōůűūýÿ",
+    "ĄĂĀĘĚĖĒİĮĪŐŌŮŰŪÝŸ",
+    "çćčďđğłñńňřśšşșťțžźżß",
+    "ÇĆČĎĐĞŁÑŃŇŘŚŠŞȘŤȚŽŹŻ",
+    "αεηιουωάέήίόύώ",
+    "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ",
+    "βγδζθκλμνξπρστφχψ",
+    "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    "іїє",
+    "ІЇЄ",
+    "ъь",
+    "ЪЬ",
     "аеёиоуыэюя",
     "бвгджзйклмнпрстфхцчшщ",
     "АЕЁИОУЫЭЮЯ",

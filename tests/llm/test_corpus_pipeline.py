@@ -30,3 +30,13 @@ def test_the_whole_pipeline(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         found = corpus_pipeline.run(spark, os.path.join(data_dir, folder))
         assert 0 < found.where("size(ids) = n_tokens").count() == found.count()
+
+
+def test_stages_keep_columns_of_any_name(spark, data_dir):
+    sf_dir = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 40")
+    docs = docs.withColumns({name: F.lit("own") for name in ("quality_stratum", "quality_kept", "quality_measures", "n_entities", "row")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, sf_dir)
+        assert found.columns == docs.columns
+        assert found.where("quality_stratum || quality_kept || quality_measures || n_entities || row != 'ownownownownown'").isEmpty()

@@ -108,3 +108,9 @@ def test_detections_within_others_go():
 
 def test_empty_table_and_clashing_columns(spark):
     assert licenses.with_licenses(spark.createDataFrame([], "text string, license string, labels string")).collect() == []
+
+
+def test_a_very_long_text_of_notices(spark):
+    notice = "Licensed under the Apache License, Version 2.0. All rights reserved. "
+    one, many = (licenses.with_licenses(spark.createDataFrame([(notice * n,)], "text string")).first().license for n in (1, 60_000))
+    assert many.labels == one.labels and many.n_base == 60_000 * one.n_base
