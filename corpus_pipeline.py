@@ -17,9 +17,14 @@ from blotter.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject, with cutoffs from the labelled ones."""
+    """Drop documents that the quality rules reject, with cutoffs from the labelled ones.
+
+    A null text counts as empty and goes. Rows travel packed, so they may have columns of any name.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.judge(docs, quality.fit_cutoffs(docs, labels)).where("quality_kept").select(docs.columns)
+    packed = docs.select("text", "lang", F.struct(*[c for c in docs.columns if c not in ("text", "lang")]).alias("row"))
+    kept = quality.judge(packed, quality.fit_cutoffs(docs, labels)).where("quality_kept")
+    return kept.select(*[F.col(c) if c in ("text", "lang") else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +38,11 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets; ``n_chars`` follows the text."""
-    replaced = surrogates.replace_entities(docs, surrogates.surrogate_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Put surrogates in place of personal data and secrets; ``n_chars`` follows the text, and other columns stay."""
+    packed = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    replaced = surrogates.replace_entities(packed, surrogates.surrogate_key(spark))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return replaced.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
