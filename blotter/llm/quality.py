@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from blotter.llm.batches import bound_batches
+from blotter.llm.components import stored
 from blotter.llm.words import _CODES, SPACED, find_words, per_row, slices, span_hashes, windows
 
 MIN_WORDS = 50
@@ -202,7 +203,8 @@ def judge(documents: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Da
     without labels has no cutoffs.
     """
     bound_batches(documents.sparkSession)
-    limits = cutoffs.select(F.col("stratum").alias("quality_stratum"), F.struct(*CUTOFFS).alias("quality_cutoffs"))
+    # As a stored table the cutoffs have a known size: Spark sends these few rows to the documents instead of moving texts.
+    limits = stored(cutoffs, "cutoffs").select(F.col("stratum").alias("quality_stratum"), F.struct(*CUTOFFS).alias("quality_cutoffs"))
     m = F.col("quality_measures")
     found = documents.withColumns({"quality_measures": measure("text"), "quality_stratum": F.coalesce(F.col(stratum).cast("string"), F.lit(""))})
     found = found.join(limits, "quality_stratum", "left")
