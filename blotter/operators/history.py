@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.temporal import ms_to_timestamp
+from blotter.functions.temporal import MS_PER_DAY, ms_to_timestamp
 from blotter.operators.ingest import to_exchange_form
 from blotter.schemas import TYPED_COLUMNS
 
@@ -53,6 +53,37 @@ def incident_cases(archive: DataFrame) -> DataFrame:
                         ms_to_timestamp("first_report").alias("first_report"), ms_to_timestamp("last_report").alias("last_report"), "resolved_rows")
 
 
+def resolution_spans(versions: DataFrame) -> DataFrame:
+    """One row per case: its category, start, first resolution (NULL while open) and last known report.
+
+    A case is a ``row_id`` with a report time in some version; times are epoch milliseconds.
+    """
+    dated = versions.where("report_datetime is not null")
+    resolved = F.when(F.col("resolution") != OPEN, F.col("version"))
+    return dated.groupBy("row_id").agg(
+        F.min_by(F.struct("incident_category", F.col("report_datetime").alias("start")), "version").alias("first"),
+        F.min_by("report_datetime", resolved).alias("resolved"), F.max("report_datetime").alias("last"),
+    ).select("first.*", "resolved", "last")
+
+
+def time_to_resolution(spans: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share resolved within so many days, per category.
+
+    Open cases count as long as they are known: up to the latest report of all
+    cases. ``spans`` comes from :func:`resolution_spans`. Cases are counted by
+    length first, so a category's window holds one row per day.
+    """
+    latest = spans.agg(F.max("last")).scalar()
+    length = F.floor((F.coalesce("resolved", latest) - F.col("start")) / MS_PER_DAY).cast("int")
+    days = spans.groupBy("incident_category", F.greatest(length, F.lit(0)).alias("days")).agg(
+        F.count(F.lit(1)).alias("cases"), F.count("resolved").alias("resolved"))
+    longest_first = Window.partitionBy("incident_category").orderBy(F.desc("days"))
+    at_risk = days.withColumn("at_risk", F.sum("cases").over(longest_first)).where("resolved > 0")
+    up_to = Window.partitionBy("incident_category").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    still_open = F.product(1 - F.col("resolved") / F.col("at_risk")).over(up_to)
+    return at_risk.select("incident_category", "days", "at_risk", "resolved", (1 - still_open).alias("resolved_share"))
+
+
 # One row per incident, in DuckDB.
 INCIDENT_CASES_SQL = """
 SELECT min(row_id) AS first_row_id, incident_id, count(*) AS row_count,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import insights as I
-from blotter.operators import history, ranking, reports
+from blotter.operators import history, ranking, repeats, reports
 from blotter.operators.clean import clean_incidents as clean_table
 from blotter.operators.hotspots import hotspots
 from blotter.schemas import ARCHIVE_SCHEMA, TOP_CATEGORIES_SCHEMA
@@ -214,3 +214,10 @@ def incident_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid cells of the clean incidents with their Gi* statistic."""
     return hotspots(clean(spark, tables_dir))
+
+
+def near_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories tend to repeat nearby within two weeks."""
+    path = scratch_path(spark, "events")
+    files.write_parquet(repeats.events(clean(spark, tables_dir)), path)
+    return repeats.near_repeats(spark.read.parquet(path))

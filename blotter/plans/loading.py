@@ -49,6 +49,16 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_table(spark, tables_dir, "incident_feed")
 
 
+def store_checked(feed_df: DataFrame) -> DataFrame:
+    """Parse and check the lines once, and store them by ``verdict``: dropped, quarantined or valid."""
+    spark = feed_df.sparkSession
+    path = scratch_path(spark, "checked")
+    verdict = F.when(~F.col("admitted"), "dropped").when(F.size("reasons") > 0, "quarantined").otherwise("valid")
+    checked = G.check_feed(feed_df).drop("raw").withColumn("verdict", verdict)
+    checked.write.partitionBy("verdict").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path)
+
+
 def run_ingest(
     feed_df: DataFrame, table_path: str, quarantine_path: str | None = None, on_error: str = "quarantine"
 ) -> LoadReport:
@@ -60,11 +70,7 @@ def run_ingest(
     are stored by verdict, and table, quarantine and counts come from there.
     """
     spark = feed_df.sparkSession
-    path = scratch_path(spark, "checked")
-    verdict = F.when(~F.col("admitted"), "dropped").when(F.size("reasons") > 0, "quarantined").otherwise("valid")
-    checked = G.check_feed(feed_df).drop("raw").withColumn("verdict", verdict)
-    checked.write.partitionBy("verdict").parquet(path)
-    checked = spark.read.schema(checked.schema).parquet(path)
+    checked = store_checked(feed_df)
     bad = G.quarantine_rows(checked.where("verdict = 'quarantined'"))
     if on_error == "fail":
         first = bad.limit(1).collect()
@@ -210,6 +216,13 @@ def incident_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_history(files.read_table(spark, tables_dir, "incident_archive"), valid)
 
 
+def time_to_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long incidents of each category take to be resolved, by what all deliveries say."""
+    path = scratch_path(spark, "resolution_spans")
+    files.write_parquet(history.resolution_spans(incident_version_history(spark, tables_dir)), path)
+    return history.time_to_resolution(spark.read.parquet(path))
+
+
 def jdbc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a relational table with the archive rows and extract it back in four key ranges.
 
