@@ -14,12 +14,11 @@ from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StandardScaler, Stri
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import fill_unknown
 from blotter.operators.insights import top_k
-from blotter.operators.ranking import rank_within_groups
 
 NUMERIC_FEATURES = ["hour", "day_of_week", "month", "year", "latitude", "longitude"]
 OTHER = "Other"
@@ -97,19 +96,29 @@ def with_folds(df: DataFrame, folds: int, seed: int = SEED, key: str = "row_id")
 def stratified_sample(features: DataFrame, fraction: float = 0.1, seed: int = SEED, label: str = "label_raw") -> DataFrame:
     """Exactly floor(fraction * n_c + 0.5) rows of every class, chosen by a seeded key hash.
 
-    Rows are ranked inside their class by the hash with the distributed exact
-    rank, so a class holding a third of all rows is never sorted in one task.
+    Counts per class and hash range tell in which of 65,536 ranges a class
+    reaches its quota. Rows of lower ranges are taken as they are, and only
+    those of that one range are ranked, so a class holding a third of all rows is
+    neither sorted nor shuffled. There is one such range per class, which bounds the broadcast.
     """
     exact_fraction = F.lit(repr(float(fraction))).cast("decimal(20,12)")
-    quota = features.groupBy(label).agg(
-        F.floor(F.count(F.lit(1)).cast("decimal(20,0)") * exact_fraction + F.lit(0.5)).cast("bigint").alias("_quota")
+    digest = F.md5(F.concat_ws(":", F.lit(f"sample:{seed}"), F.col("row_id").cast("string")))
+    hashed = features.select("row_id", label, digest.alias("_h")).withColumn(
+        "_range", F.conv(F.substring("_h", 1, 4), 16, 10).cast("int")
     )
-    hashed = features.select(
-        "row_id", label,
-        F.md5(F.concat_ws(":", F.lit(f"sample:{seed}"), F.col("row_id").cast("string"))).alias("_h"),
+    counts = hashed.groupBy(label, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    in_class = Window.partitionBy(label)
+    total = F.sum("_n").over(in_class).cast("decimal(20,0)")
+    quotas = counts.select(
+        label, F.col("_range").alias("_last"), "_n",
+        (F.sum("_n").over(in_class.orderBy("_range")) - F.col("_n")).alias("_before"),
+        F.floor(total * exact_fraction + F.lit(0.5)).cast("bigint").alias("_quota"),
     )
-    ranked = rank_within_groups(hashed, [label], ["_h", "row_id"])
-    return ranked.join(quota, label).where(F.col("_rank") <= F.col("_quota")).select("row_id", label)
+    reached = quotas.where((F.col("_before") < F.col("_quota")) & (F.col("_quota") <= F.col("_before") + F.col("_n")))
+    divided = hashed.join(F.broadcast(reached.select(label, "_last", (F.col("_quota") - F.col("_before")).alias("_left"))), label)
+    within = F.row_number().over(in_class.orderBy("_h", "row_id"))
+    edge = divided.where(F.col("_range") == F.col("_last")).withColumn("_rank", within).where(F.col("_rank") <= F.col("_left"))
+    return divided.where(F.col("_range") < F.col("_last")).select("row_id", label).unionByName(edge.select("row_id", label))
 
 
 class ClampUnitInterval(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from blotter.session import scratch_path
 
+#: Quantile sketches are off by at most one part in ACCURACY; MARGIN is the distance of both ends from the wanted rank.
+ACCURACY = 10_000
+MARGIN = 2 / ACCURACY
+#: As many values may be sorted in one task.
+GATHERED = 10_000
+
 
 def rank_within_groups(
     df: DataFrame, groups: list[str], order: list[str | Column], partitions: int | None = None
@@ -37,19 +43,46 @@ def rank_within_groups(
     return ranked.withColumn("_rank", F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")
 
 
-def exact_median(df: DataFrame, column: str) -> DataFrame:
+def value_at_rank(values: DataFrame, rank: int, n: int, gather: int = GATHERED) -> float:
+    """The value at a 1-based ``rank`` among the ``n`` non-NULL values of a one-column table.
+
+    A quantile sketch brackets the rank, a second pass counts what lies below, on
+    and between the two ends, and the search goes on in the part that holds the
+    rank. Each turn leaves a few ten-thousandths of the rows, so that three or four
+    turns do for any table, and no row is shuffled or stored.
+    """
+    v = F.col(values.columns[0])
+    while n > gather:
+        shares = [max(rank / n - MARGIN, 0.0), min(rank / n + MARGIN, 1.0)]
+        low, high = values.agg(F.percentile_approx(v, shares, ACCURACY)).first()[0]
+        below, to_low, inside, to_high = values.agg(
+            F.count_if(v < low), F.count_if(v <= low), F.count_if(v < high), F.count_if(v <= high)
+        ).first()
+        if rank <= below:
+            values, n = values.where(v < low), below
+        elif rank <= to_low:
+            return low
+        elif rank <= inside:
+            values, rank, n = values.where((v > low) & (v < high)), rank - to_low, inside - to_low
+        elif rank <= to_high:
+            return high
+        else:
+            values, rank, n = values.where(v > high), rank - to_high, n - to_high
+    return values.agg(F.sort_array(F.collect_list(v))[rank - 1]).first()[0]
+
+
+def exact_median(df: DataFrame, column: str, gather: int = GATHERED) -> DataFrame:
     """One row, one column ``median``: the middle non-NULL value, or the mean of the two middle ones."""
-    values = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n = values.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([(None,)], "median double")
-    lo, hi = (n + 1) // 2, n // 2 + 1
-    ranked = rank_within_groups(values.withColumn("_g", F.lit(0)), ["_g"], ["_v"])
-    picked = ranked.where(F.col("_rank").isin(lo, hi))
-    return picked.agg(
-        (F.sum(F.when(F.col("_rank") == lo, F.col("_v"))) + F.sum(F.when(F.col("_rank") == hi, F.col("_v"))))
-        .alias("_s")
-    ).select((F.col("_s") / 2.0).alias("median"))
+    median = None
+    if n:
+        rank = (n + 1) // 2
+        median = value_at_rank(values, rank, n, gather)
+        if n % 2 == 0:
+            upto, above = values.agg(F.count_if(F.col("_v") <= median), F.min(F.when(F.col("_v") > median, F.col("_v")))).first()
+            median = median if upto > rank else (median + above) / 2.0
+    return df.sparkSession.createDataFrame([(median,)], "median double")
 
 
 def impute_median_coordinates(raw: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
+import statistics
 
 from pyspark.sql import functions as F
 
 from blotter.ml.features import stratified_sample
-from blotter.operators.ranking import exact_median, impute_median_coordinates, rank_within_groups
+from blotter.operators.ranking import exact_median, impute_median_coordinates, rank_within_groups, value_at_rank
 
 
 def test_exact_median_even_and_odd(spark):
@@ -61,3 +62,24 @@ def test_ranks_hold_without_shuffle_reuse(spark):
         assert exact_median(df, "v").first()[0] == sorted(values)[2500]
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_a_rank_is_found_without_gathering_the_values(spark):
+    rng = random.Random(11)
+    half_equal = [1.0] * 3000 + [rng.random() * 4 for _ in range(3001)]
+    few_values = [float(rng.randint(0, 3)) for _ in range(5000)]
+    for values in (half_equal, few_values, [7.0] * 400, [-1.5] * 200 + [2.5] * 200):
+        ordered = sorted(values)
+        df = spark.createDataFrame([(v,) for v in rng.sample(values, len(values))], "v double").repartition(3)
+        for rank in (1, 2, len(values) // 3, len(values) // 2, len(values) // 2 + 1, len(values)):
+            assert value_at_rank(df, rank, len(values), gather=20) == ordered[rank - 1]
+        assert exact_median(df, "v", gather=20).first()[0] == statistics.median(values)
+    assert exact_median(spark.createDataFrame([(None,)], "v double"), "v").first()[0] is None
+
+
+def test_stratified_sample_with_repeated_keys_and_small_classes(spark):
+    rows = [(7, "A")] * 30 + [(i, "A") for i in range(100, 175)] + [(1, "B"), (2, "C"), (3, "C"), (4, "C"), (5, "C"), (6, "C")]
+    df = spark.createDataFrame(rows, "row_id bigint, label_raw string")
+    for fraction, want in ((0.1, {"A": 11, "C": 1}), (0.5, {"A": 53, "B": 1, "C": 3}), (1.0, {"A": 105, "B": 1, "C": 5}), (0.0, {})):
+        assert {r.label_raw: r["count"] for r in stratified_sample(df, fraction).groupBy("label_raw").count().collect()} == want
+    assert stratified_sample(df.limit(0)).count() == 0
