@@ -8,12 +8,14 @@ match there. The suffixes are sorted to the length of a window, and windows
 that match one after another give the longer verbatim passages.
 
 The benchmark is the query set: it is read in blocks of bounded size, which are
-sent to all tasks one after another.
+sent to all tasks one after another, each for a pass of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import bound_batches
+from blotter.llm.components import stored
 from blotter.llm.words import ALPHANUMERIC, find_words, slices, span_hashes, windows
 
 WINDOW = 13
 #: A document is contaminated if a passage covers at least this share of its words.
 MIN_SHARE = 20
-#: Bytes of benchmark text in a block.
-BLOCK_BYTES = 16 << 20
+#: Bytes of benchmark text in a block. Its index, which every Python worker holds, takes about 20 times as much.
+BLOCK_BYTES = 8 << 20
 #: Leading words by which positions are left out before sorting.
 LEAD = 3
 
@@ -162,7 +165,7 @@ def _search_in(passages: Broadcast, size: int):
     def look(texts: pa.Array) -> pa.Array:
         return pa.array(search(texts, passages.value, size), _ARROW)
 
-    return look
+    return look.asNondeterministic()  # or a filter on the result would search every text twice
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -175,16 +178,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     Repeated items and documents each count as given.
     """
     bound_batches(documents.sparkSession)
-    sc = documents.sparkSession.sparkContext
-    blocks = [sc.broadcast(index_passages(texts, items, size)) for texts, items in _blocks(benchmark, block_bytes)]
-    found = [_search_in(held, size)("text") for held in blocks or [sc.broadcast(None)]]
-    names = [f"passages_{i}" for i in range(len(found))]
-    result = documents.withColumns(dict(zip(names, found, strict=True)))
-    runs = F.flatten(F.array(*[F.col(name)["runs"] for name in names]))
-    items = F.flatten(F.array(*[F.col(name)["items"] for name in names]))
-    if len(names) > 1:  # runs found in several blocks may overlap
-        runs = _merged(runs)
-    result = result.withColumns({"n_words": F.col(names[0])["n_words"], "passages": runs, "items": F.array_sort(F.array_distinct(items))})
+    result = _searched(documents, benchmark, size, block_bytes)
+    result = result.withColumns({"n_words": F.col("_found.n_words"), "passages": F.col("_found.runs"), "items": F.col("_found.items")})
     lengths = F.transform("passages", lambda run: run["end"] - run["begin"])
     result = result.withColumns(
         {
@@ -193,7 +188,36 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
         }
     )
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * MIN_SHARE >= F.col("n_words"))
-    return result.withColumn("contaminated", contaminated).drop(*names)
+    return result.withColumn("contaminated", contaminated).drop("_found")
+
+
+def _searched(documents: DataFrame, benchmark: DataFrame, size: int, block_bytes: int) -> DataFrame:
+    """The documents with what ``search`` finds in them, in ``_found``.
+
+    A benchmark of one block takes one pass over the documents. A larger one takes
+    a pass for each block, which stores the hits alone and then lets go of the
+    block, so that no worker ever holds more than one.
+    """
+    sc = documents.sparkSession.sparkContext
+    blocks = _blocks(benchmark, block_bytes)
+    begun = [block for block in (next(blocks, None), next(blocks, None)) if block is not None]
+    if len(begun) < 2:
+        passages = sc.broadcast(index_passages(*begun[0], size) if begun else None)
+        return documents.withColumn("_found", _search_in(passages, size)("text"))
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*documents.columns).alias("document")), "documents")
+    parts = []
+    for block in chain(begun, blocks):
+        passages = sc.broadcast(index_passages(*block, size))
+        found = rows.select("row", _search_in(passages, size)("document.text").alias("found"))
+        parts.append(stored(found.where(F.size("found.runs") > 0), "passages"))
+        passages.destroy()
+    hits = reduce(DataFrame.union, parts).groupBy("row").agg(
+        _merged(F.flatten(F.collect_list("found.runs"))).alias("runs"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items"),
+    )
+    counted = rows.withColumn("none", _search_in(sc.broadcast(None), size)("document.text")).join(hits, "row", "left")
+    found = F.struct("none.n_words", *[F.coalesce(name, F.col("none")[name]).alias(name) for name in ("runs", "items")])
+    return counted.select("document.*", found.alias("_found"))
 
 
 def _merged(runs):
