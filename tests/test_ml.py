@@ -203,6 +203,11 @@ def test_grown_forests_hold_every_row_and_predict_like_those_of_spark(spark, scr
     assert right[0] > 0.95 and abs(right[0] - right[1]) < 0.03
 
 
+def test_a_forest_without_anything_to_tell_apart_has_only_roots(spark):
+    rows = spark.createDataFrame([(0.0, Vectors.dense([1.0, 2.0]))] * 9, ["label", "features"])
+    assert [row.nodeData.leftChild for row in grow_trees(rows, 1, trees=2, depth=3, bins=8, seed=1).collect()] == [-1, -1]
+
+
 def test_model_store_keeps_versions_and_finds_the_newest_that_fits(spark, scratch):
     rows = feature_rows(spark)
     assert store.current_version(spark, scratch, "bayes") is None
