@@ -10,7 +10,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from blotter.ml import features as MF
-from blotter.ml import forests, margins, store
+from blotter.ml import forests, margins, store, trees
 from blotter.ml import training as TR
 from blotter.ml.boosting import class_weights, fit_boosted_trees
 from blotter.ml.trees import grow_trees
@@ -166,6 +166,28 @@ def test_smaller_forests_are_read_off_the_largest(spark):
     assert got[0].tolist() == first_two.argmax(1).tolist()
     one = forests.nested_votes(nodes, forests.cut(nodes, 2), 2, [1], x)[0]
     assert one.tolist() == [int(nodes.share[walk(0, row, 2)].argmax()) for row in x]
+    at = np.tile(nodes.roots, (len(x), 1))
+    forests.nested_votes(nodes, forests.cut(nodes, 2), 2, [1], x, at)
+    further = forests.nested_votes(nodes, forests.cut(nodes, 5), 3, [2, 6], x, at)
+    assert further.tolist() == got.tolist()
+
+
+def test_large_and_small_nodes_are_counted_alike():
+    generator = np.random.default_rng(3)
+    sizes, tried = np.array([4, 2, 7]), np.array([[0, 2], [1, 0], [2, 1]])
+    node = np.repeat([0, 1, 2], [40, trees.LARGE_NODE_ROWS + 1, 25])
+    codes = (generator.random((len(node), 3)) * sizes).astype(np.uint8)
+    labels, weights = generator.integers(0, 3, len(node)), generator.integers(1, 4, len(node)).astype(float)
+    want = [[sum(weights[(node == at) & (labels == label) & (codes[:, feature] == code)])
+             for at, features in enumerate(tried) for feature in features for code in range(sizes[feature])] for label in range(3)]
+    assert trees.histograms(codes, node, labels, weights, tried, sizes, 3).tolist() == want
+
+
+def test_packed_rows_come_back_whole():
+    widths = [7, 0, 16, 1] * 4
+    values = np.random.default_rng(4).integers(0, [1 << width for width in widths], (50, len(widths)))
+    packed = trees._pack(values, widths)
+    assert packed.shape[1] < 16 and trees._unpack(packed, widths).tolist() == values.tolist()
 
 
 def labelled_points(spark, n=2000):
