@@ -183,6 +183,15 @@ def test_large_and_small_nodes_are_counted_alike():
     assert trees.histograms(codes, node, labels, weights, tried, sizes, 3).tolist() == want
 
 
+def test_limits_of_several_numbers_of_bins_equal_those_found_alone(spark):
+    values = np.random.default_rng(5).normal(size=200)
+    rows = spark.createDataFrame([([float(v), float(i % 3), float(i % 12)],) for i, v in enumerate(values)], "x array<double>")
+    together = trees.bin_limits(rows, [4, 16])
+    assert [len(own) for own in together[4]] == [3, 2, 3] and [len(own) for own in together[16]] == [15, 2, 11]
+    for bins, limits in together.items():
+        assert [own.tolist() for own in limits] == [own.tolist() for own in trees.bin_limits(rows, [bins])[bins]]
+
+
 def test_packed_rows_come_back_whole():
     widths = [7, 0, 16, 1] * 4
     values = np.random.default_rng(4).integers(0, [1 << width for width in widths], (50, len(widths)))
