@@ -62,7 +62,8 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     splits = df.groupBy("source_file", "_split").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = F.sum("_n").over(Window.partitionBy("source_file").orderBy("_split")) - F.col("_n")
     splits = splits.select(F.col("source_file").alias("_file"), F.col("_split").alias("_at"), (earlier - F.col("_first") + 2).alias("_offset"))
-    numbered = df.join(splits, (F.col("source_file") == F.col("_file")) & (F.col("_split") == F.col("_at")))
+    # One row for each split of the files, which is far less than the lines that would be moved otherwise.
+    numbered = df.join(F.broadcast(splits), (F.col("source_file") == F.col("_file")) & (F.col("_split") == F.col("_at")))
     return numbered.select(*FEED_TEXT_SCHEMA.names, "source_file", (F.col("_seq") + F.col("_offset")).alias("source_line"))
 
 

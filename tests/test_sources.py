@@ -79,3 +79,16 @@ def test_read_feed_csv_keeps_fields_intact(spark, scratch):
     assert rows[0].incident_category == "Theft, petty"
     assert rows[0].incident_description == 'He said "stop"\nthen left'
     assert rows[0].resolution == "Closed " and rows[1].incident_category == ""
+
+
+def test_delivered_lines_are_numbered_without_a_shuffle(spark, scratch):
+    from blotter.schemas import FEED_COLUMNS
+
+    spark.createDataFrame([("",) * len(FEED_COLUMNS)], FEED_COLUMNS).write.option("header", "true").csv(f"{scratch}/lines")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        plan = files.read_feed_csv(spark, f"{scratch}/lines")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
