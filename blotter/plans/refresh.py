@@ -30,8 +30,8 @@ def latest_rows(lines: DataFrame) -> DataFrame:
 def bring_up_to_date(current: DataFrame, new: DataFrame) -> DataFrame:
     """Current rows with new ones in place of older ones of their key.
 
-    ``new`` holds each key once. Only rows whose key was delivered again are
-    compared; all others pass by, and aren't shuffled while ``new`` is small
+    ``new`` may hold a key more than once. Only delivered rows and those whose key was
+    delivered again are compared; all others pass by, and aren't shuffled while ``new`` is small
     enough for Spark to send it to every task.
     """
     keys = new.select("row_id")
@@ -39,6 +39,11 @@ def bring_up_to_date(current: DataFrame, new: DataFrame) -> DataFrame:
     return current.join(keys, "row_id", "left_anti").select(*new.columns).union(latest_rows(again.union(new)))
 
 
+def not_taken_in(feed_df: DataFrame, done: DataFrame) -> DataFrame:
+    """Lines of files that ``done`` doesn't name. It has one row for each file, so every task gets it and no line is shuffled."""
+    return feed_df.join(F.broadcast(done), "source_file", "left_anti")
+
+
 def take_in_deliveries(spark: SparkSession, feed_df: DataFrame, archive: DataFrame, table: str) -> DataFrame:
     """Bring ``table`` up to date with the delivery files that it hasn't taken in yet.
 
@@ -56,16 +61,16 @@ def take_in_deliveries(spark: SparkSession, feed_df: DataFrame, archive: DataFra
     else:
         current = archive.select(*ARCHIVE_SCHEMA.names, F.lit(None).cast("string").alias("from_file"), F.lit(None).cast("long").alias("from_line"))
         done = spark.createDataFrame([], "source_file string")
-    pending = feed_df.join(done, "source_file", "left_anti")
+    pending = not_taken_in(feed_df, done)
     if exists and pending.isEmpty():
         return current
     version = scratch_path(spark, "current")
     checked = store_checked(pending)
     files.write_parquet(G.quarantine_rows(checked.where("verdict = 'quarantined'")), f"{version}/quarantine")
     delivered = G.to_exchange_form(checked.where("verdict = 'valid'"), carry=["source_file", "source_line"])
-    files.write_parquet(latest_rows(delivered.withColumnsRenamed({"source_file": "from_file", "source_line": "from_line"})), f"{version}/new")
+    delivered = delivered.withColumnsRenamed({"source_file": "from_file", "source_line": "from_line"})
     files.write_parquet(done.union(checked.select("source_file")).distinct(), f"{version}/deliveries")
-    files.write_parquet(bring_up_to_date(current, spark.read.parquet(f"{version}/new")), f"{version}/table")
+    files.write_parquet(bring_up_to_date(current, delivered), f"{version}/table")
     if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}/table'")
         spark.catalog.refreshTable(table)

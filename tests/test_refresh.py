@@ -67,3 +67,10 @@ def test_without_deliveries_charts_show_the_archive(spark, data_dir, scratch):
     got = refresh.daily_refresh(spark, scratch, "t_empty", "t_empty_dashboards")
     assert rows_of(got) == rows_of(reporting.chart_series(spark, scratch).where("chart <> 'ml_metrics'"))
     assert spark.table("t_empty_dashboards.insight2_by_hour").count() > 0
+
+
+def test_new_files_are_found_without_a_shuffle(spark):
+    done = spark.createDataFrame(spark.sparkContext.parallelize([("a.csv",)]), "source_file string")
+    pending = refresh.not_taken_in(spark.createDataFrame([("a.csv", 2), ("b.csv", 2)], "source_file string, source_line long"), done)
+    assert "hashpartitioning" not in pending._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in pending.collect()] == [("b.csv", 2)]
