@@ -60,17 +60,19 @@ def soon_pairs(own: DataFrame, others: DataFrame, keys: list[str], soon: int = S
     """
     stretch = F.floor(F.col("second") / soon)
 
-    def rows(source: DataFrame, at, second, own_n, change, same):
-        return source.select(*keys, at.alias("stretch"), second.alias("second"), own_n.alias("own"), change.alias("change"), same.alias("same"))
+    def row(*values: F.Column) -> F.Column:
+        return F.struct(*[value.alias(name) for name, value in zip(("stretch", "second", "own", "change", "same"), values, strict=True)])
 
     none, n, second = F.lit(0).cast("long"), F.col("n"), F.col("second")
-    timeline = (
-        rows(own, stretch, second, n, none, none)
-        .union(rows(others, stretch, second, none, n, n))
-        .union(rows(others, stretch + 1, (stretch + 1) * soon, none, n, none))
-        .union(rows(others, stretch + 1, second + soon + 1, none, -n, none))
+    visits = F.array(
+        row(stretch, second, none, n, n),
+        row(stretch + 1, (stretch + 1) * soon, none, n, none),
+        row(stretch + 1, second + soon + 1, none, -n, none),
     )
-    timeline = timeline.groupBy(*keys, "stretch", "second").agg(*[F.sum(c).alias(c) for c in ("own", "change", "same")])
+    timeline = own.select(*keys, F.inline(F.array(row(stretch, second, n, none, none)))).union(others.select(*keys, F.inline(visits)))
+    # The sums by second and the running counts need the same stretches together, so one shuffle serves both.
+    # Spark deals rows out again if a key is a double.
+    timeline = timeline.repartition(*keys, "stretch").groupBy(*keys, "stretch", "second").agg(*[F.sum(c).alias(c) for c in ("own", "change", "same")])
     so_far = Window.partitionBy(*keys, "stretch").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = timeline.withColumn("present", F.sum("change").over(so_far)).where("own > 0")
     # Events of the same second see each other twice and themselves once.

@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from blotter.operators.repeats import NEAR_REPEATS_SQL, near_repeats
+from blotter.operators.repeats import NEAR_REPEATS_SQL, near_repeats, soon_pairs
 from blotter.plans import analysis
 
 
@@ -39,3 +39,11 @@ def test_limits_of_place_and_time(spark):
 def test_no_events(spark):
     counted = spark.createDataFrame([], "incident_category string, latitude double, longitude double, second long, n long")
     assert near_repeats(counted).collect() == []
+
+
+def test_events_are_shuffled_once_to_be_counted(spark):
+    counted = spark.createDataFrame([("a", "here", 5, 1), ("a", "here", 9, 2)], "incident_category string, place string, second long, n long")
+    pairs = soon_pairs(counted, counted, ["incident_category", "place"])
+    # The second shuffle adds up the categories.
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 2
+    assert [tuple(row) for row in pairs.collect()] == [("a", 3)]
