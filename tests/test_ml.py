@@ -347,3 +347,11 @@ def test_assembled_and_scaled_features_by_hand(spark):
     limits = scaled("minmax", "features")
     assert [row[0] for row in limits] == pytest.approx([0, 0.5, 1])
     assert [row[5] for row in limits] == pytest.approx([1, 0.5, 0])
+
+
+def test_trees_over_a_million_rows_need_no_passes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(trees.Top, "split", lambda *_: pytest.fail("a node was split by a pass over all rows"))
+    x = F.array((F.col("id") % 7).cast("double"), (F.col("id") % 3).cast("double"))
+    rows = spark.range(1_200_000).select((F.col("id") % 7 > 3).cast("double").alias("label"), array_to_vector(x).alias("features"))
+    grown = trees.grow_trees(rows, 2, trees=2, depth=2, bins=8, seed=1)
+    assert {row.treeID for row in grown.select("treeID").collect()} == {0, 1}
